@@ -48,3 +48,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The data is written to the shared checkpoint folder, so later stages that read it
+    several times neither recompute it nor lose it when an executor goes away.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
