@@ -137,3 +137,32 @@ def write_export(df: DataFrame, path: str, max_records_per_file: int = 100_000)
         .partitionBy("resource_type")
         .json(path)
     )
+
+
+def fields_with_content(rtype: ResourceType) -> Column:
+    """Number of fields of a row (with atom columns) that have at least one atom."""
+    has = [F.when(F.size(F.coalesce(F.col(atom_column(f.name)), empty_atoms())) > 0, 1).otherwise(0) for f in rtype.translatable_fields]
+    return sum(has[1:], has[0]) if has else F.lit(0)
+
+
+def resource_keys(
+    spark: SparkSession,
+    layout: Layout,
+    spec: Spec,
+    locale: str | None = None,
+    types: list[ResourceType] | None = None,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Documents of the exposed types as resource keys: ``resource_type, resource_id,
+    id_num, locale, n_fields, label`` (latest row per id and locale).  Documents with
+    nothing to translate are left out unless ``keep_empty``."""
+    chosen = types if types is not None else exposed_with_tables(spark, layout, spec)
+    frames = []
+    for t in chosen:
+        docs = documents_with_atoms(spark, layout, t, locale)
+        rows = docs.select(
+            "resource_type", "resource_id", "id_num", "locale",
+            fields_with_content(t).cast("int").alias("n_fields"), label_column(t).alias("label"),
+        )
+        frames.append(rows if keep_empty else rows.where(F.col("n_fields") > 0))
+    return union_all(frames)

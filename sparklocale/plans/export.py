@@ -427,3 +427,72 @@ def lookup_requested_resources(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_fields",
         "label",
     )
+
+
+# ---------------------------------------------------------------- full export and paging
+
+
+def full_export(spark: SparkSession, data_dir: str, locale: str = DEFAULT_LOCALE) -> DataFrame:
+    """Exposed collections then singletons in one locale: one row per document and
+    field with content, with the document's label and the field's content tag."""
+    layout, spec = setup(spark, data_dir)
+    return ex.full_export(spark, layout, spec, locale)
+
+
+def write_full_export(spark: SparkSession, data_dir: str, out_dir: str, locale: str = DEFAULT_LOCALE) -> dict[str, str]:
+    """The export job: resources written as JSON grouped by type, and the tree values
+    extraction could not read written apart, so none is lost silently."""
+    from .audit import quarantine_invalid_json
+
+    paths = {"resources": f"{out_dir}/resources"}
+    ex.write_export(full_export(spark, data_dir, locale), paths["resources"])
+    paths["invalid_json"] = quarantine_invalid_json(spark, data_dir, out_dir)
+    return paths
+
+
+def request_cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request's paging arguments as the API reads them."""
+    from ..sources.requests import read_requests
+
+    reqs = read_requests(spark, Layout(data_dir))
+    return reqs.select("request_id", "endpoint", "limit", "cursor_type", "cursor_id", "cursor_status")
+
+
+def _paged_resources(spark, layout, spec, locale=None):
+    from ..operators import paging
+
+    types = ex.exposed_with_tables(spark, layout, spec)
+    keys = ex.resource_keys(spark, layout, spec, locale, types)
+    return paging.with_type_rank(keys, spec.exposed()), spec.exposed()
+
+
+def export_page_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each logged export request with its page and next cursor."""
+    from ..operators import paging
+    from ..sources.requests import read_requests
+
+    layout, spec = setup(spark, data_dir)
+    reqs = read_requests(spark, layout).where(F.col("endpoint") == F.lit("resources")).select(
+        "request_id",
+        F.coalesce(F.col("locale"), F.lit(DEFAULT_LOCALE)).alias("locale"),
+        "types",
+        "limit",
+        "cursor_status",
+        "cursor_type",
+        "cursor_id",
+    )
+    resources, types = _paged_resources(spark, layout, spec)
+    wanted = reqs.select("locale").distinct()
+    resources = resources.join(wanted, "locale", "left_semi")
+    return paging.page_requests(resources, reqs, types)
+
+
+def export_all_pages(spark: SparkSession, data_dir: str, limit: int = 100, locale: str = DEFAULT_LOCALE) -> DataFrame:
+    """Every page from an empty cursor until no cursor returns, in one pass."""
+    from ..operators import paging
+
+    if not 1 <= limit <= 1000:
+        raise ValueError("limit must be between 1 and 1000")
+    layout, spec = setup(spark, data_dir)
+    resources, _ = _paged_resources(spark, layout, spec, locale)
+    return paging.all_pages(resources, limit)

@@ -539,3 +539,36 @@ def write_import(spark: SparkSession, data_dir: str, out_dir: str, seed_containe
     events.write.mode("errorifexists").parquet(f"{out_dir}/changes")
     paths.update(report=f"{out_dir}/report", diffs=f"{out_dir}/diffs", changes=f"{out_dir}/changes")
     return paths
+
+
+# ---------------------------------------------------------------- bases of a target write
+
+
+def clone_containers(spark: SparkSession, data_dir: str, locale: str = "en") -> DataFrame:
+    """Source containers copied as the base of a target-locale write, read back as atoms.
+
+    Scalars are never cloned.  Rich text is copied with embedded related documents
+    collapsed to their ids, so their texts (an upload's ``alt``) leave the copy.
+    """
+    layout = Layout(data_dir)
+    spec = read_spec(spark, layout)
+    rtype = spec["posts"]
+    containers = [f for f in rtype.translatable_fields if f.is_container]
+    docs = latest_rows(documents(spark, layout, rtype, fields=[f.name for f in containers])).where(F.col("locale") == F.lit(locale))
+    copied = docs.withColumns({f.name: deflate_json(F.col(f.name))["json"] for f in containers if f.is_tree})
+    rows = atoms_rows(with_field_atoms(copied, rtype, layout, containers), containers, ["id_num"])
+    return rows.select(F.col("id_num").alias("post_id"), "field", "pointer", "value")
+
+
+def deflate_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedded related document of posts collapsed to its id: the typed upload
+    column, and each position inside rich text."""
+    layout = Layout(data_dir)
+    raw = read_table(spark, layout, "posts")
+    keys = [F.col("post_id"), F.col("locale"), F.col("updated_at")]
+    upload = raw.where(F.col("hero_image").isNotNull()).select(
+        *keys, F.lit("/hero_image").alias("pointer"), F.col("hero_image.id").cast("long").alias("ref_id")
+    )
+    inner = raw.where(F.col("content").isNotNull()).select(*keys, F.inline(F.coalesce(deflate_json(F.col("content"))["refs"], F.array().cast("array<struct<pointer:string,ref_id:string>>"))))
+    inner = inner.select(*keys, "pointer", F.col("ref_id").try_cast("long").alias("ref_id"))
+    return upload.unionByName(inner).distinct()
