@@ -55,7 +55,14 @@ def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
     The data is written to the shared checkpoint folder, so later stages that read it
-    several times neither recompute it nor lose it when an executor goes away.
+    several times neither recompute it nor lose it when an executor goes away.  It is
+    persisted while the checkpoint is written, because writing a checkpoint otherwise
+    computes the plan a second time after the eager count.
     """
+    from pyspark import StorageLevel
+
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
