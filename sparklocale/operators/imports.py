@@ -123,11 +123,20 @@ def document_key(spec: Spec) -> Column:
     return F.coalesce(slug, F.col("resource_id"))
 
 
-def source_keys(spark: SparkSession, layout: Layout, spec: Spec, types: list[ResourceType]) -> DataFrame:
+def source_keys(spark: SparkSession, layout: Layout, spec: Spec, types: list[ResourceType], items: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(resource_type, resource_id, locale)`` of stored documents.
+
+    With ``items``, only documents the items name are kept: the semi-join runs before
+    the deduplication, so a batch of items never shuffles the whole document tables
+    (the item side is small and is broadcast when its measured size allows).
+    """
     frames = [documents(spark, layout, t, fields=[]).select("resource_type", "resource_id", "locale") for t in types]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
+    if items is not None:
+        named = items.select("resource_type", document_key(spec).alias("resource_id")).where(F.col("resource_id").isNotNull()).distinct()
+        out = out.join(named, ["resource_type", "resource_id"], "left_semi")
     return out.distinct()
 
 
@@ -336,8 +345,9 @@ def updates_of_type(
 ) -> DataFrame:
     """Valid items of one type beside their documents, with rebuilt field values."""
     names = [f.name for f in rtype.translatable_fields]
-    docs = latest_rows(documents(spark, layout, rtype, fields=names))
     items = valid.where(F.col("resource_type") == F.lit(rtype.name))
+    wanted = items.select(F.col("doc_id").alias("resource_id")).distinct()
+    docs = latest_rows(documents(spark, layout, rtype, fields=names).join(wanted, "resource_id", "left_semi"))
     return rebuild(attach(items, docs, names), rtype, seed_containers)
 
 

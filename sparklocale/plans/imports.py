@@ -48,7 +48,7 @@ def prepared(spark: SparkSession, data_dir: str, items: DataFrame | None = None)
     types = exposed_with_tables(spark, layout, spec)
     raw = items if items is not None else read_table(spark, layout, "import_items")
     parsed = im.read_items(raw)
-    keys = im.source_keys(spark, layout, spec, types)
+    keys = im.source_keys(spark, layout, spec, types, parsed)
     return Prepared(spark, layout, spec, materialize(im.validate(parsed, spec, keys)), types)
 
 
@@ -121,8 +121,9 @@ def attach_import_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepared(spark, data_dir)
     frames = []
     for t in p.types:
-        docs = latest_rows(documents(spark, p.layout, t, fields=[]))
         items = p.located.where(F.col("resource_type") == F.lit(t.name))
+        wanted = items.select(F.col("doc_id").alias("resource_id")).distinct()
+        docs = latest_rows(documents(spark, p.layout, t, fields=[]).join(wanted, "resource_id", "left_semi"))
         joined = im.attach(items, docs, [])
         frames.append(
             joined.select(
@@ -491,7 +492,8 @@ def upsert_locale(p: Prepared, out: Outcome, rtype: ResourceType, fields: list[s
         *[F.first(F.when(F.col("field") == F.lit(n), F.col(f"n_{n}")), ignorenulls=True).alias(f"_v_{n}") for n in names],
         *[F.bool_or(F.col("field") == F.lit(n)).alias(f"_w_{n}") for n in names],
     )
-    docs = latest_rows(documents(p.spark, p.layout, rtype))
+    touched = merged.select(F.col("doc_id").alias("resource_id")).distinct()
+    docs = latest_rows(documents(p.spark, p.layout, rtype).join(touched, "resource_id", "left_semi"))
     target = docs.alias("t")
     joined = merged.join(
         target, (F.col("doc_id") == F.col("t.resource_id")) & (F.col("target_locale") == F.col("t.locale")), "left"

@@ -112,18 +112,13 @@ def documents(
     return raw.select(*cols)
 
 
-def by_document(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by document so that all locales of a document meet in one task.
+def latest_rows(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resource_id", "locale")) -> DataFrame:
+    """One row per key: the row with the greatest ``updated_at``; exact copies collapse.
 
-    Later windows, joins and aggregations keyed by the document reuse this partitioning
-    instead of shuffling again.  A document has a handful of locale rows, so no key is hot.
+    ``row_number() == 1`` plans as a window group limit: each task keeps its own latest
+    row per key before the single shuffle by key, so repeated rows never cross it.
     """
-    return df.repartition("resource_type", "resource_id")
-
-
-def latest_rows(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resource_id", "locale")) -> DataFrame:
-    """One row per key: the row with the greatest ``updated_at``; exact copies collapse."""
     from pyspark.sql.window import Window
 
     w = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last())
-    return by_document(df).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
