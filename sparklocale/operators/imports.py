@@ -63,40 +63,60 @@ def variant_text(v: Column) -> Column:
 
 
 def read_items(raw: DataFrame) -> DataFrame:
-    """Typed items from raw bodies; one row per body even when it does not parse."""
-    v = F.try_parse_json("body")
-    is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+    """Typed items from raw bodies; one row per body even when it does not parse.
 
-    def member(key: str) -> Column:
-        return F.when(is_object, F.try_variant_get(v, f"$.{key}", "variant"))
+    Each body is parsed once, in its own projection, and every member is read from that
+    parsed value; the data object is converted to a map once as well.
+    """
+    parsed = raw.select("batch_id", "item_index", "received_at", F.try_parse_json("body").alias("_v"))
+    is_object = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    members = parsed.select(
+        "batch_id",
+        "item_index",
+        "received_at",
+        is_object.alias("is_object"),
+        *[
+            F.when(is_object, F.try_variant_get(F.col("_v"), f"$.{k}", "variant")).alias(f"_{k}")
+            for k in ("type", "id", "sourceLocale", "targetLocale", "data")
+        ],
+    )
 
-    def string_member(key: str) -> Column:
-        m = member(key)
+    def string_member(name: str) -> Column:
+        m = F.col(name)
         return F.when(_kind(m) == F.lit("STRING"), F.variant_get(m, "$", "string"))
 
-    rid = member("id")
-    rid_text = F.when(_kind(rid) == F.lit("STRING"), F.variant_get(rid, "$", "string")).when(
-        _is_number(_kind(rid)), F.to_json(rid)
-    )
-    src = member("sourceLocale")
+    rid = F.col("_id")
+    rid_text = F.when(_kind(rid) == F.lit("STRING"), F.variant_get(rid, "$", "string")).when(_is_number(_kind(rid)), F.to_json(rid))
+    src = F.col("_sourceLocale")
     src_text = F.when(_kind(src) == F.lit("STRING"), F.variant_get(src, "$", "string")).when(
-        is_object & (src.isNull() | (_kind(src) == F.lit("VOID"))), F.lit(DEFAULT_LOCALE)
+        F.col("is_object") & (src.isNull() | (_kind(src) == F.lit("VOID"))), F.lit(DEFAULT_LOCALE)
     )
-    data = member("data")
+    data = F.col("_data")
     inner = F.try_parse_json(F.when(_kind(data) == F.lit("STRING"), F.variant_get(data, "$", "string")))
     data_obj = F.when(_kind(data).startswith("OBJECT"), data).when(_kind(inner).startswith("OBJECT"), inner)
-    data_map = F.from_json(F.to_json(data_obj), "map<string,variant>")
-    return raw.select(
+    typed = members.select(
         "batch_id",
         "item_index",
         "received_at",
-        is_object.alias("is_object"),
-        string_member("type").alias("resource_type"),
+        "is_object",
+        string_member("_type").alias("resource_type"),
         rid_text.alias("resource_id"),
         src_text.alias("source_locale"),
-        string_member("targetLocale").alias("target_locale"),
-        F.when(_kind(data).startswith("OBJECT"), F.size(data_map)).cast("int").alias("n_data_keys"),
-        data_map.alias("data"),
+        string_member("_targetLocale").alias("target_locale"),
+        _kind(data).startswith("OBJECT").alias("_data_is_object"),
+        F.from_json(F.to_json(data_obj), "map<string,variant>").alias("data"),
+    )
+    return typed.select(
+        "batch_id",
+        "item_index",
+        "received_at",
+        "is_object",
+        "resource_type",
+        "resource_id",
+        "source_locale",
+        "target_locale",
+        F.when(F.col("_data_is_object"), F.size("data")).cast("int").alias("n_data_keys"),
+        "data",
     )
 
 

@@ -47,7 +47,7 @@ def prepared(spark: SparkSession, data_dir: str, items: DataFrame | None = None)
     spec = read_spec(spark, layout)
     types = exposed_with_tables(spark, layout, spec)
     raw = items if items is not None else read_table(spark, layout, "import_items")
-    parsed = im.read_items(raw)
+    parsed = materialize(im.read_items(raw))
     keys = im.source_keys(spark, layout, spec, types, parsed)
     return Prepared(spark, layout, spec, materialize(im.validate(parsed, spec, keys)), types)
 
