@@ -35,6 +35,14 @@ def key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
+def as_json(v):
+    """JSON text compared as a parsed value; text that is not JSON stays as it is."""
+    try:
+        return json.dumps(json.loads(v), sort_keys=True)
+    except ValueError:
+        return v
+
+
 def spark_rows(df, json_columns=()):
     cols = df.columns
     out = []
@@ -43,7 +51,7 @@ def spark_rows(df, json_columns=()):
         for c in cols:
             v = r[c]
             if c in json_columns and v is not None:
-                v = json.dumps(json.loads(v), sort_keys=True)
+                v = as_json(v)
             vals.append(normalize(v.asDict(recursive=True) if hasattr(v, "asDict") else v))
         out.append(tuple(vals))
     return sorted(out, key=key)
@@ -64,7 +72,7 @@ def duck_rows(sql: str, data_dir: str, columns: list[str], json_columns=()):
         for i, c in zip(idx, columns):
             v = r[i]
             if c in json_columns and v is not None:
-                v = json.dumps(json.loads(v), sort_keys=True)
+                v = as_json(v)
             vals.append(normalize(v))
         out.append(tuple(vals))
     return sorted(out, key=key), names
