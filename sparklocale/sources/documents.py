@@ -115,10 +115,13 @@ def documents(
 def latest_rows(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resource_id", "locale")) -> DataFrame:
     """One row per key: the row with the greatest ``updated_at``; exact copies collapse.
 
-    ``row_number() == 1`` plans as a window group limit: each task keeps its own latest
-    row per key before the single shuffle by key, so repeated rows never cross it.
+    Rows are hash-partitioned by ``resource_id`` alone.  That one shuffle satisfies this
+    window and every later window, aggregation or join keyed by the document (their keys
+    all contain ``resource_id``), so per-document steps after it add no shuffle.  A
+    document has a handful of locale rows, so no partition key is hot.
     """
     from pyspark.sql.window import Window
 
     w = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    clustered = df.repartition("resource_id") if "resource_id" in keys else df
+    return clustered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
