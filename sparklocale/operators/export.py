@@ -31,13 +31,22 @@ def typed_documents(
     locale: str | None = None,
     latest: bool = True,
     extra: list[str] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of one type restricted to its translatable fields, optionally one locale
-    (exact match, pushed to the scan) and the latest row per id and locale."""
+    (exact match, pushed to the scan) and the latest row per id and locale.
+
+    ``only`` (``resource_id`` and optionally ``locale``) keeps just the documents it
+    names, before the latest-row shuffle and before any extraction, so a lookup of a
+    few documents never walks the whole table.
+    """
     fields = [f.name for f in rtype.translatable_fields]
     df = documents(spark, layout, rtype, fields=fields, extra=extra)
     if locale is not None:
         df = df.where(F.col("locale") == F.lit(locale))
+    if only is not None:
+        keys = [c for c in ("resource_id", "locale") if c in only.columns]
+        df = df.join(only.select(*keys).distinct(), keys, "left_semi")
     return latest_rows(df) if latest else df
 
 
@@ -47,8 +56,9 @@ def documents_with_atoms(
     rtype: ResourceType,
     locale: str | None = None,
     latest: bool = True,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    return with_field_atoms(typed_documents(spark, layout, rtype, locale, latest), rtype, layout)
+    return with_field_atoms(typed_documents(spark, layout, rtype, locale, latest, only=only), rtype, layout)
 
 
 def exposed_with_tables(spark: SparkSession, layout: Layout, spec: Spec, collections_only: bool = False) -> list[ResourceType]:
@@ -112,10 +122,16 @@ def resources(
     spec: Spec,
     locale: str | None = "en",
     types: list[ResourceType] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Resource fields of the exposed types in a locale (``None``: every locale)."""
+    """Resource fields of the exposed types in a locale (``None``: every locale).
+
+    ``only`` (``resource_type, resource_id``) restricts the export to those documents."""
     chosen = types if types is not None else exposed_with_tables(spark, layout, spec)
-    frames = [field_rows(documents_with_atoms(spark, layout, t, locale), t) for t in chosen]
+    frames = []
+    for t in chosen:
+        keys = None if only is None else only.where(F.col("resource_type") == F.lit(t.name))
+        frames.append(field_rows(documents_with_atoms(spark, layout, t, locale, only=keys), t))
     return union_all(frames)
 
 
@@ -152,6 +168,7 @@ def resource_keys(
     locale: str | None = None,
     types: list[ResourceType] | None = None,
     keep_empty: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Documents of the exposed types as resource keys: ``resource_type, resource_id,
     id_num, locale, n_fields, label`` (latest row per id and locale).  Documents with
@@ -159,7 +176,8 @@ def resource_keys(
     chosen = types if types is not None else exposed_with_tables(spark, layout, spec)
     frames = []
     for t in chosen:
-        docs = documents_with_atoms(spark, layout, t, locale)
+        keys = None if only is None else only.where(F.col("resource_type") == F.lit(t.name))
+        docs = documents_with_atoms(spark, layout, t, locale, only=keys)
         rows = docs.select(
             "resource_type", "resource_id", "id_num", "locale",
             fields_with_content(t).cast("int").alias("n_fields"), label_column(t).alias("label"),

@@ -25,8 +25,19 @@ from ..spec import Field, Leaf, ResourceType, SpecError, Step
 
 
 
+_EMPTY: dict[int, Column] = {}
+
+
 def empty_atoms() -> Column:
-    return F.array().cast(ATOMS)
+    """An empty atom array.  Built once per SparkContext: casting to a Python-described
+    type sends the type to the JVM each time, which dominates plan building."""
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    col = _EMPTY.get(key)
+    if col is None:
+        col = _EMPTY[key] = F.array().cast(ATOMS)
+    return col
 
 
 def _atom(pointer: Column, value: Column) -> Column:
@@ -81,14 +92,18 @@ def _leaf_atoms(base: Column, dtype: T.DataType, steps: tuple[Step, ...], prefix
     return F.coalesce(F.flatten(F.transform(base, per_element)), empty_atoms())
 
 
-def field_atoms(df: DataFrame, fld: Field, layout: Layout) -> Column:
+def field_atoms(df: DataFrame, fld: Field, layout: Layout, schema: T.StructType | None = None) -> Column:
     """Atoms of one field of each row.  For a tree field the array is null when the
     value is not valid JSON, so callers can tell unreadable trees from empty ones."""
-    if fld.name not in df.columns:
+    schema = schema if schema is not None else df.schema
+    if fld.name not in schema.names:
         raise SpecError(f"{fld.resource_type}.{fld.name} is declared but has no column")
-    dtype = df.schema[fld.name].dataType
+    dtype = schema[fld.name].dataType
+    leaves = fld.localized_leaves
+    if leaves and all(lf.steps and lf.steps[0].kind in ("each", "tagged") for lf in leaves):
+        return _array_field_atoms(F.col(fld.name), dtype, leaves, layout.tag_column)
     parts = []
-    for leaf in fld.localized_leaves:
+    for leaf in leaves:
         if leaf.path == "" and leaf.kind == "scalar":
             text = scalar_text(F.col(fld.name), dtype)
             parts.append(F.when(F.col(fld.name).isNotNull(), F.array(_atom(F.lit(""), text))).otherwise(empty_atoms()))
@@ -103,6 +118,27 @@ def field_atoms(df: DataFrame, fld: Field, layout: Layout) -> Column:
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
+def _array_field_atoms(col: Column, dtype: T.DataType, leaves: tuple[Leaf, ...], tag: str) -> Column:
+    """Atoms of an array or blocks field: one pass over the elements, each element
+    giving the atoms of every leaf declared for it (all leaves for ``/*``, leaves whose
+    tag equals the element's tag for ``/*[tag]``), with the element's own index."""
+    child = _child_type(dtype, leaves[0].steps[0])
+    if any(lf.steps[0].kind == "tagged" for lf in leaves) and (not isinstance(child, T.StructType) or tag not in child.names):
+        raise SpecError(f"blocks have no {tag!r} column")
+
+    def per_element(x: Column, i: Column) -> Column:
+        prefix = F.concat(F.lit("/"), i.cast("string"))
+        parts = []
+        for leaf in leaves:
+            inner = _leaf_atoms(x, child, leaf.steps[1:], prefix, leaf, tag)
+            if leaf.steps[0].kind == "tagged":
+                inner = F.when(x.getField(tag) == F.lit(leaf.steps[0].tag), inner).otherwise(empty_atoms())
+            parts.append(inner)
+        return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+    return F.coalesce(F.flatten(F.transform(col, per_element)), empty_atoms())
+
+
 def atom_column(name: str) -> str:
     return f"_atoms_{name}"
 
@@ -110,7 +146,8 @@ def atom_column(name: str) -> str:
 def with_field_atoms(df: DataFrame, rtype: ResourceType, layout: Layout, fields: list[Field] | None = None) -> DataFrame:
     """Adds ``_atoms_<field>`` for each translatable field (or the given ones)."""
     chosen = fields if fields is not None else list(rtype.translatable_fields)
-    return df.withColumns({atom_column(f.name): field_atoms(df, f, layout) for f in chosen})
+    schema = df.schema
+    return df.withColumns({atom_column(f.name): field_atoms(df, f, layout, schema) for f in chosen})
 
 
 def atoms_rows(df: DataFrame, fields: list[Field], keep: list[str]) -> DataFrame:

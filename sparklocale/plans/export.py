@@ -404,7 +404,10 @@ def lookup_requested_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     frames = []
     for rtype in ex.exposed_with_tables(spark, layout, spec):
-        docs = ex.documents_with_atoms(spark, layout, rtype)
+        wanted = reqs.where(F.col("q_type") == F.lit(rtype.name)).select(
+            F.col("q_id").alias("resource_id"), F.col("q_locale").alias("locale")
+        )
+        docs = ex.documents_with_atoms(spark, layout, rtype, only=wanted)
         frames.append(
             docs.select(
                 "resource_type",

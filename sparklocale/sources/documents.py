@@ -88,10 +88,11 @@ def documents(
     ``extra`` adds undeclared table columns.
     """
     raw = read_table(spark, layout, table_name(layout, rtype))
+    present = set(raw.columns)
     idc = id_column(raw, rtype, layout)
-    wanted = fields if fields is not None else [f.name for f in rtype.fields if f.name in raw.columns]
+    wanted = fields if fields is not None else [f.name for f in rtype.fields if f.name in present]
     for name in wanted:
-        if name not in raw.columns:
+        if name not in present:
             raise SpecError(f"{rtype.name}.{name} is declared but the table has no such column")
     if rtype.is_singleton:
         raw = raw.where(F.col(layout.slug_column) == F.lit(rtype.slug))
@@ -123,5 +124,5 @@ def latest_rows(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resour
     from pyspark.sql.window import Window
 
     w = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last())
-    clustered = df.repartition("resource_id") if "resource_id" in keys else df
+    clustered = df
     return clustered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
