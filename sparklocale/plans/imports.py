@@ -276,24 +276,27 @@ def _claims(uniq: DataFrame) -> DataFrame:
     return uniq.withColumn("wins", F.col("doc_id") == winner)
 
 
+def stored_holders(stored: DataFrame) -> DataFrame:
+    """The two smallest ids holding each stored unique value: ``h1`` and ``h2``.
+
+    Two of them are enough to name, for any document, the smallest *other* holder.
+    Both are partial aggregates, so a value held by very many documents is reduced per
+    task and becomes one row.
+    """
+    key = ["resource_type", "locale", "field", "value"]
+    first = stored.groupBy(*key).agg(F.min("id_num").alias("h1"))
+    second = stored.join(first, key).where(F.col("id_num") != F.col("h1")).groupBy(*key).agg(F.min("id_num").alias("h2"))
+    return first.join(second, key, "left")
+
+
 def collisions(p: Prepared, ups: dict[str, DataFrame]) -> DataFrame:
     """Unique fields of items that another document holds, stored or claimed earlier in
-    the batch; ``holder_id`` names the smallest stored holder."""
+    the batch; ``holder_id`` names the smallest other stored holder."""
     uniq = _claims(_unique_updates(p, ups))
-    stored = _stored_unique(p)
-    holders = uniq.alias("u").join(
-        stored.alias("s"),
-        (F.col("u.resource_type") == F.col("s.resource_type"))
-        & (F.col("u.target_locale") == F.col("s.locale"))
-        & (F.col("u.field") == F.col("s.field"))
-        & (F.col("u.value_text") == F.col("s.value"))
-        & (F.col("u.doc_id") != F.col("s.resource_id")),
-        "left",
-    )
-    grouped = holders.groupBy(*[F.col(f"u.{c}") for c in [*im.ITEM_KEYS, "resource_type", "doc_id", "target_locale", "field", "value_text", "wins", "action"]]).agg(
-        F.min(F.col("s.id_num")).alias("_holder")
-    )
-    collided = grouped.where(F.col("_holder").isNotNull() | ~F.col("wins"))
+    holders = stored_holders(_stored_unique(p)).withColumnsRenamed({"locale": "target_locale", "value": "value_text"})
+    joined = uniq.join(holders, ["resource_type", "target_locale", "field", "value_text"], "left")
+    other = F.when(F.col("h1").cast("string") != F.col("doc_id"), F.col("h1")).otherwise(F.col("h2"))
+    collided = joined.withColumn("_holder", other).where(F.col("_holder").isNotNull() | ~F.col("wins"))
     return collided.select(
         *im.ITEM_KEYS, "resource_type", "doc_id", "target_locale", "field", F.col("value_text").alias("value"), "action",
         F.col("_holder").cast("string").alias("holder_id"),
@@ -484,8 +487,11 @@ def upsert_locale(p: Prepared, out: Outcome, rtype: ResourceType, fields: list[s
     names = fields or [f.name for f in rtype.translatable_fields]
     upd = out.updates[rtype.name]
     writes = out.writes.where((F.col("resource_type") == F.lit(rtype.name)) & F.col("field").isin(*names))
-    order = Window.partitionBy("doc_id", "target_locale", "field").orderBy(F.desc("received_at"), F.desc("batch_id"), F.desc("item_index"))
-    last = writes.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).select(*im.ITEM_KEYS, "doc_id", "target_locale", "field")
+    # The last writer per field is a max_by aggregate, reduced per task before the
+    # shuffle, so a document written by many batches is no hot group.
+    last = writes.groupBy("doc_id", "target_locale", "field").agg(
+        F.max_by(F.struct(*im.ITEM_KEYS), F.struct("received_at", "batch_id", "item_index")).alias("_last")
+    ).select("_last.batch_id", "_last.item_index", "doc_id", "target_locale", "field")
     values = upd.select(*im.ITEM_KEYS, *[F.col(f"n_{n}") for n in names])
     picked = last.join(values, im.ITEM_KEYS)
     merged = picked.groupBy("doc_id", "target_locale").agg(
