@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions.trees import deflate_json, overlay_json
+from ..functions.trees import overlay_json
 from ..sources.documents import Layout, documents, latest_rows
 from ..spec import DEFAULT_LOCALE, Field, ResourceType, Spec, SpecError
 
@@ -336,8 +336,10 @@ def rebuild(joined: DataFrame, rtype: ResourceType, seed_containers: str = "alwa
             entries = pointer_entries(sent)
             usable = entries.isNotNull()
             if fld.is_tree:
+                # The overlay collapses references before writing; with no usable map it
+                # writes nothing, so the same call also gives the cloned source.
                 over = overlay_json(source, F.coalesce(entries, F.create_map().cast(STRING_MAP)))
-                cloned = deflate_json(source)["json"]
+                cloned = over["json"]
                 new_over = over["json"]
                 skipped = F.when(usable, over["skipped"])
             else:

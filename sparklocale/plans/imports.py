@@ -400,9 +400,11 @@ class Outcome:
 
 def run_import(p: Prepared, seed_containers: str = "always") -> Outcome:
     ups = updates(p, seed_containers)
-    collided = collisions(p, ups)
+    # Collisions scan every stored unique value and feed several outputs; both they and
+    # the rule violations are small, so each is computed once and written.
+    collided = materialize(collisions(p, ups))
     dropped = collided.select(*im.ITEM_KEYS, "field")
-    viol = union_all([v for v in (_violations(t, ups[t.name], dropped) for t in p.types) if v is not None])
+    viol = materialize(union_all([v for v in (_violations(t, ups[t.name], dropped) for t in p.types) if v is not None]))
     rows = union_all([im.field_updates(t, ups[t.name]) for t in p.types])
     kept = rows.join(dropped, [*im.ITEM_KEYS, "field"], "left_anti")
     sent = im.sent_fields(p.valid, p.spec).where("accepted")
