@@ -118,18 +118,24 @@ def start_import(
     layout = Layout(data_dir)
     source = stream_source(spark, layout.path("import_items"), max_files_per_trigger)
 
-    def build(batch: DataFrame, _: int) -> DataFrame:
+    def build(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         p = imports.prepared(spark, data_dir, items=batch)
-        return imports.run_import(p).report.withColumnRenamed("batch_id", "import_batch")
+        out = imports.run_import(p)
+        written = {"report": out.report.withColumnRenamed("batch_id", "import_batch")}
+        written["diffs"] = out.diffs.withColumnRenamed("batch_id", "import_batch")
+        for t in p.types:
+            written[f"documents_{t.name.replace(':', '_')}"] = imports.upsert_locale(p, out, t)
+        return written
 
     return run_stream(source, out_dir, checkpoint_dir, build, available_now)
 
 
 def import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of every item imported by the stream, read to its end."""
+    """The report of every item imported by the stream, read to its end.  The stream
+    also writes each micro-batch's diffs and upserted target-locale rows per type."""
     work = fresh_dir(spark, "import")
-    start_import(spark, data_dir, f"{work}/reports", f"{work}/checkpoint")
-    rows = committed(spark, f"{work}/reports", REPORT_SCHEMA)
+    start_import(spark, data_dir, f"{work}/imports", f"{work}/checkpoint")
+    rows = committed(spark, f"{work}/imports/report", REPORT_SCHEMA)
     return rows.select(
         F.col("import_batch").alias("batch_id"), "item_index", "status", "error_code", "n_accepted", "n_dropped", "n_diffs",
         F.col("batch_id").alias("micro_batch"),

@@ -42,12 +42,20 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.option("basePath", parent[0]).parquet(pattern)
 
 
-def batch_writer(out_dir: str, build: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing ``build(batch, batch_id)`` to a new run folder."""
+def batch_writer(out_dir: str, build: Callable[[DataFrame, int], DataFrame | dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing ``build(batch, batch_id)`` to a new run folder.
+
+    ``build`` returns one DataFrame, or several by name; each named output goes to
+    ``<out>/<name>/batch_id=<n>/run=<id>`` and is read back with ``committed``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = build(batch, batch_id)
-        rows.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/run={uuid.uuid4().hex}")
+        run = uuid.uuid4().hex
+        outputs = rows if isinstance(rows, dict) else {"": rows}
+        for name, df in outputs.items():
+            base = f"{out_dir}/{name}" if name else out_dir
+            df.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/run={run}")
 
     return write
 
@@ -56,7 +64,7 @@ def run_stream(
     source: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    build: Callable[[DataFrame, int], DataFrame],
+    build: Callable[[DataFrame, int], DataFrame | dict[str, DataFrame]],
     available_now: bool = True,
     processing_time: str | None = None,
 ):

@@ -77,6 +77,11 @@ def test_import_stream_equals_batch_import(spark, data_root, tmp_path):
     streams.start_import(spark, data, out, ck, max_files_per_trigger=2)
     from sparklocale.streaming.runner import committed
 
-    got = committed(spark, out, streams.REPORT_SCHEMA).drop("batch_id", "received_at").withColumnRenamed("import_batch", "batch_id")
+    got = committed(spark, f"{out}/report", streams.REPORT_SCHEMA).drop("batch_id", "received_at").withColumnRenamed("import_batch", "batch_id")
     want = imports.import_report(spark, data)
     assert _rows(got.select(*want.columns)) == _rows(want)
+    # every (document, locale) the import touches is written by the micro-batch that touched it
+    written = committed(spark, f"{out}/documents_posts").select("resource_id", "locale").distinct()
+    p = imports.prepared(spark, data)
+    batch = imports.upsert_locale(p, imports.run_import(p), p.spec["posts"]).select("resource_id", "locale").distinct()
+    assert _rows(written) == _rows(batch)
