@@ -145,10 +145,11 @@ def write_export(df: DataFrame, path: str, max_records_per_file: int = 100_000)
     """Write resources as JSON grouped by type: one folder per ``resource_type``.
 
     Each task writes its own files per type, so a large type is written in parallel.
+    The folder must not exist yet; nothing is overwritten.
     """
     (
         df.sortWithinPartitions("resource_type")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("resource_type")
         .json(path)
