@@ -22,6 +22,8 @@ def normalize(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return normalize(v.asDict(recursive=True))
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
     if hasattr(v, "tolist"):
