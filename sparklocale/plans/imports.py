@@ -42,8 +42,10 @@ class Prepared:
         return self.items.where(F.col("error_code").isNull() | F.col("error_code").isin(*im.LOOKUP_CODES))
 
 
-def prepared(spark: SparkSession, data_dir: str, items: DataFrame | None = None) -> Prepared:
-    layout = Layout(data_dir)
+def prepared(spark: SparkSession, data_dir: str, items: DataFrame | None = None, written_dir: str | None = None) -> Prepared:
+    """Parse and validate items once.  ``written_dir`` layers document rows written by
+    earlier import micro-batches over the stored tables."""
+    layout = Layout(data_dir, written_dir=written_dir)
     spec = read_spec(spark, layout)
     types = exposed_with_tables(spark, layout, spec)
     raw = items if items is not None else read_table(spark, layout, "import_items")

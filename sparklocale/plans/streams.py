@@ -119,7 +119,8 @@ def start_import(
     source = stream_source(spark, layout.path("import_items"), max_files_per_trigger)
 
     def build(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        p = imports.prepared(spark, data_dir, items=batch)
+        # Documents as earlier micro-batches left them: their written rows win.
+        p = imports.prepared(spark, data_dir, items=batch, written_dir=out_dir)
         out = imports.run_import(p)
         written = {"report": out.report.withColumnRenamed("batch_id", "import_batch")}
         written["diffs"] = out.diffs.withColumnRenamed("batch_id", "import_batch")
@@ -132,7 +133,8 @@ def start_import(
 
 def import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of every item imported by the stream, read to its end.  The stream
-    also writes each micro-batch's diffs and upserted target-locale rows per type."""
+    also writes each micro-batch's diffs and upserted target-locale rows per type, and
+    each micro-batch reads the documents as the earlier ones wrote them."""
     work = fresh_dir(spark, "import")
     start_import(spark, data_dir, f"{work}/imports", f"{work}/checkpoint")
     rows = committed(spark, f"{work}/imports/report", REPORT_SCHEMA)

@@ -35,11 +35,40 @@ class Layout:
     singleton_table: str = "site_globals"
     slug_column: str = "global_slug"
     tag_column: str = "block_type"
+    # Folder of document rows written by earlier import micro-batches, layered over the
+    # stored tables (see ``written_rows``); None reads the stored tables alone.
+    written_dir: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
 
+WRITTEN_ORDER = "_written_order"
+
+
+def written_rows(spark: SparkSession, layout: Layout, rtype: ResourceType, fields: list[str]) -> DataFrame | None:
+    """Target-locale rows of one type written by earlier micro-batches, keyed like
+    ``documents`` and ranked by the micro-batch that wrote them."""
+    if layout.written_dir is None:
+        return None
+    from ..streaming.runner import committed
+
+    folder = f"{layout.written_dir}/documents_{rtype.name.replace(':', '_')}"
+    if not _table_exists(spark, folder):
+        return None
+    rows = committed(spark, folder)
+    num = F.lit(None).cast(T.LongType()) if rtype.is_singleton else F.col("resource_id").cast(T.LongType())
+    return rows.select(
+        F.lit(rtype.name).alias("resource_type"),
+        F.col("resource_id"),
+        num.alias("id_num"),
+        F.col("locale"),
+        F.lit(None).cast(T.TimestampType()).alias("updated_at"),
+        *[F.col(n) for n in fields if n in rows.columns],
+        (F.col("batch_id") + F.lit(1)).alias(WRITTEN_ORDER),
+    )
+
+
 def read_table(spark: SparkSession, layout: Layout | str, name: str) -> DataFrame:
     if isinstance(layout, str):
         layout = Layout(layout)
@@ -110,7 +139,11 @@ def documents(
     ]
     cols += [F.col(n) for n in wanted]
     cols += [F.col(n) for n in (extra or []) if n not in wanted]
-    return raw.select(*cols)
+    stored = raw.select(*cols)
+    written = written_rows(spark, layout, rtype, wanted)
+    if written is None:
+        return stored
+    return stored.withColumn(WRITTEN_ORDER, F.lit(0).cast(T.LongType())).unionByName(written, allowMissingColumns=True)
 
 
 def latest_rows(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resource_id", "locale")) -> DataFrame:
@@ -123,6 +156,11 @@ def latest_rows(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resour
     """
     from pyspark.sql.window import Window
 
-    w = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last())
-    clustered = df
-    return clustered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    order = [F.col("updated_at").desc_nulls_last()]
+    if WRITTEN_ORDER in df.columns:
+        # rows written by later import micro-batches win over stored rows
+        order.insert(0, F.col(WRITTEN_ORDER).desc())
+    w = Window.partitionBy(*keys).orderBy(*order)
+    clustered = df.repartition("resource_id") if "resource_id" in keys else df
+    out = clustered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return out.drop(WRITTEN_ORDER) if WRITTEN_ORDER in df.columns else out
