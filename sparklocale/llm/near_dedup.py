@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklocale.llm.components import components
@@ -43,7 +43,9 @@ def shingle_set(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, the size of its set, a 128-bit key of the set and its signature.
 
-    The coordinate's number is part of each value.  Empty sets have no key.
+    The coordinate's number is part of each value.  ``low`` and ``high`` have four bits of
+    each coordinate, enough to count quickly in how many two documents may agree.  Empty
+    sets have no key.
     """
     factors = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
     number = np.arange(COORDINATES, dtype=np.uint64)
@@ -51,7 +53,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, keys, values = [], [], []
+            sizes, keys, values, low_bits, high_bits = [], [], [], [], []
             for text in batch["text"].tolist():
                 found = shingle_set(lower_words(text), hashes, shingle_words)
                 sizes.append(len(found))
@@ -62,17 +64,33 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                         part = found[at : at + 4096, None] * factors
                         low = np.minimum(low, (part ^ (part >> np.uint64(31))).min(axis=0))
                     values.append(((low & ~np.uint64(31)) | number).view(np.int64))
+                    bits = ((low >> np.uint64(8)) & np.uint64(15)) << (np.uint64(4) * (number % np.uint64(16)))
+                    low_bits.append(np.bitwise_or.reduce(bits[:16]).view(np.int64))
+                    high_bits.append(np.bitwise_or.reduce(bits[16:]).view(np.int64))
                 else:
                     values.append(None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "set_key": keys, "signature": values})
+                    low_bits.append(0)
+                    high_bits.append(0)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "set_key": keys, "signature": values, "low": low_bits, "high": high_bits})
 
-    schema = "doc_id long, n_shingles long, set_key binary, signature array<long>"
+    schema = "doc_id long, n_shingles long, set_key binary, signature array<long>, low long, high long"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(sign, schema)
 
 
+def may_agree(one: str, other: str) -> Column:
+    """Whether two postings agree in at least ``MATCHES`` coordinates, as far as four bits
+    of each tell; true for all that do."""
+    differ = F.lit(0)
+    for part in ("low", "high"):
+        x = F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))
+        half = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        differ = differ + F.bit_count(half.bitwiseOR(F.shiftrightunsigned(half, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    return COORDINATES - differ >= MATCHES
+
+
 def postings(nodes: DataFrame) -> DataFrame:
-    """``value``, ``node`` and the node's ``rank`` as a pivot, for the rarest shared values
-    of every node that could have a partner.  ``nodes`` has ``node`` and ``signature``."""
+    """``value`` and ``doc`` for the rarest shared values of every node that could have a
+    partner.  ``doc`` orders documents by how common their values are, then by id."""
     values = nodes.select("node", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     rarest = COORDINATES - MATCHES + 1
@@ -84,25 +102,12 @@ def postings(nodes: DataFrame) -> DataFrame:
     )
     # The values that nobody shares are the rarest of all and take the first places.
     posted = F.slice("shared", 1, F.greatest(F.lit(0), rarest - (COORDINATES - F.size("shared"))))
-    return listed.select("node", F.struct("common", (-F.col("node")).alias("smaller")).alias("rank"), F.explode(posted).alias("p")).select("p.value", "node", "rank")
-
+    doc = F.struct("common", (-F.col("node")).alias("smaller"), "node", "low", "high")
+    return listed.join(nodes.select("node", "low", "high"), "node").select(doc.alias("doc"), F.explode(posted).alias("p")).select("p.value", "doc")
 
-def links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough.
 
-    Signatures sort out most of the others before any text is moved.
-    """
-    signed = nodes.select("node", "signature")
-    matching = (
-        pairs.distinct()
-        .join(signed.toDF("a", "sa"), "a")
-        .join(signed.toDF("b", "sb"), "b")
-        .where(F.size(F.array_intersect("sa", "sb")) >= MATCHES)
-        .select("a", "b")
-    )
-    matching = materialize(matching)
-    named = matching.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(named, "node", "left_semi")
+def links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, last, last_set = WordHashes(), None, None
@@ -116,7 +121,7 @@ def links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: in
                 similar.append(100 * both >= percent * (len(own) + len(last_set) - both))
             yield batch.loc[similar, ["a", "b"]]
 
-    with_texts = matching.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
+    with_texts = pairs.distinct().join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
     return with_texts.mapInPandas(compare, "a long, b long")
 
 
@@ -131,20 +136,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     signed = materialize(signatures(docs, shingle_words))
     named = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    nodes = materialize(named.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("x")).select("set_key", F.col("x.doc_id").alias("node"), "x.signature"))
+    first = F.min(F.struct("doc_id", "signature", "low", "high")).alias("x")
+    nodes = materialize(named.groupBy("set_key").agg(first).select("set_key", F.col("x.doc_id").alias("node"), "x.signature", "x.low", "x.high"))
     posted = materialize(postings(nodes))
-    pivots = posted.groupBy("value").agg(F.max("rank.common").alias("c"), F.max("rank").alias("rank")).select("value", (-F.col("rank.smaller")).alias("pivot"))
-    near_pivot = posted.join(pivots, "value").where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    found = materialize(links(near_pivot, nodes, docs, shingle_words, percent))
+    # Only texts that are posted are moved to be compared.
+    candidates = posted.select("doc.node").distinct()
+    texts = materialize(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(candidates, "node", "left_semi"))
+
+    pivots = posted.groupBy("value").agg(F.max("doc").alias("pivot"))
+    near_pivot = posted.join(pivots, "value").where((F.col("doc.node") != F.col("pivot.node")) & may_agree("doc", "pivot"))
+    tried = materialize(near_pivot.select(F.col("doc.node").alias("a"), F.col("pivot.node").alias("b")).distinct())
+    found = materialize(links(tried, texts, shingle_words, percent))
 
     parts = materialize(components(found))
-    held = posted.select("value", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    held = posted.withColumn("node", F.col("doc.node")).join(parts, "node", "left").select("value", "doc", F.coalesce("component", "node").alias("component"))
     held = materialize(held)
-    main = held.join(pivots, "value").where("node = pivot").select("value", F.col("component").alias("main"))
-    outside = held.join(main, "value").where("component != main").select("value", F.col("node").alias("a"), F.col("component").alias("ca"))
-    across = outside.join(held, "value").where("ca != component").select("a", F.col("node").alias("b"))
-    tried = near_pivot.select("a", "b").union(near_pivot.select("b", "a"))
-    more = materialize(links(across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), nodes, docs, shingle_words, percent))
+    main = held.groupBy("value").agg(F.max(F.struct("doc", "component")).alias("top"), F.min("component").alias("least"), F.max("component").alias("most"))
+    outside = held.join(main.where("least != most"), "value").where("component != top.component").select("value", F.col("doc").alias("other"), F.col("component").alias("apart"))
+    across = held.join(outside, "value").where((F.col("component") != F.col("apart")) & may_agree("doc", "other"))
+    untried = across.select(F.col("doc.node").alias("a"), F.col("other.node").alias("b")).join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    more = links(untried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), texts, shingle_words, percent)
     parts = components(found.union(more))
 
     classes = nodes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))

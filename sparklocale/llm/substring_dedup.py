@@ -15,6 +15,8 @@ Texts are shuffled once, and memory is bounded by the size of a block.  Hashes h
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from sparklocale.llm.text import mix
 
 LENGTH, ANCHOR = 50, 16
 BLOCK_BYTES = 2_000_000
+STRETCH = 30_000
 #: Documents without an id rank last.
 LAST = np.iinfo(np.int64).max
 ASKED = "block long, bucket long, keys binary, runs binary, docs binary, at binary"
@@ -40,19 +43,18 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zlib.decompress(packed), np.int64))
 
 
-def hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
-    """For each length, the hash of that many bytes from each position on."""
+def hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of ``length`` bytes from each position on, put together from hashes of
+    1, 2, 4 ... bytes."""
     part, size = mix(data.astype(np.uint64) + np.uint64(1)), 1
-    out: dict[int, np.ndarray] = {}
-    done = dict.fromkeys(lengths, 0)
+    out, done = None, 0
     while True:
-        for n in lengths:
-            if n & size:
-                out[n] = part if not done[n] else mix(out[n][: max(0, len(part) - done[n])]) + part[done[n] :]
-                done[n] += size
-        if 2 * size > max(lengths):
-            return [out[n] for n in lengths]
-        part, size = mix(part[: max(0, len(part) - size)]) + part[size:], 2 * size
+        if length & size:
+            out = part if out is None else mix(out[: len(part) - done]) + part[done:]
+            done += size
+        if 2 * size > length:
+            return out
+        part, size = mix(part[:-size]) + part[size:], 2 * size
 
 
 class Block:
@@ -65,9 +67,27 @@ class Block:
         self.ends = np.cumsum(lengths)
         self.data = np.frombuffer(b"".join(self.texts), np.uint8)
         self.first = self.last = np.empty(0, np.int64)
-        self.anchors = self.strings = np.empty(0, np.uint64)
+        self.anchors = np.empty(0, np.uint64)
         if len(self.data) >= LENGTH:
-            short, self.strings = hashes(self.data, ANCHOR, LENGTH)
+            anchor, at = self._anchors()
+            room = np.repeat(self.ends, lengths) - np.arange(len(self.data))
+            inside = np.flatnonzero(room[: len(at)] >= LENGTH)
+            starts = np.flatnonzero(np.diff(at[inside], prepend=-1))
+            if len(starts):
+                self.first, self.last = inside[starts], inside[np.append(starts[1:], len(inside)) - 1]
+                self.anchors = anchor[self.first]
+
+    def _stretches(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The bytes in stretches that stay in the processor's cache, each with what the
+        strings that start in it need beyond its end."""
+        for start in range(0, len(self.data) - LENGTH + 1, STRETCH):
+            yield start, self.data[start : start + STRETCH + LENGTH - 1]
+
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and position of the anchor of the string at each position."""
+        anchors, places = [], []
+        for start, data in self._stretches():
+            short = hashes(data, ANCHOR)
             # The hash decides and the position breaks ties, towards the left.
             low = (short & ~np.uint64(0xFFFFFFFF)) | np.arange(len(short), dtype=np.uint64)
             width, window = 1, LENGTH - ANCHOR + 1
@@ -76,12 +96,14 @@ class Block:
             if width < window:
                 low = np.minimum(low[: len(low) - (window - width)], low[window - width :])
             at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            room = np.repeat(self.ends, lengths) - np.arange(len(self.data))
-            inside = np.flatnonzero(room[: len(at)] >= LENGTH)
-            starts = np.flatnonzero(np.diff(at[inside], prepend=-1))
-            if len(starts):
-                self.first, self.last = inside[starts], inside[np.append(starts[1:], len(inside)) - 1]
-                self.anchors = short[at[self.first]]
+            anchors.append(short[at])
+            places.append(at + start)
+        return np.concatenate(anchors), np.concatenate(places)
+
+    @cached_property
+    def strings(self) -> np.ndarray:
+        """Hash of the 50-byte string at each position."""
+        return np.concatenate([hashes(data, LENGTH) for _, data in self._stretches()])
 
     def runs(self, which: np.ndarray) -> np.ndarray:
         """A hash of all the bytes of a run: its first and last string cover them."""
