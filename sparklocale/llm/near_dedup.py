@@ -11,8 +11,9 @@ documents that agree in at least ``MATCHES`` coordinates are compared on their f
   many documents are skipped.
 * No group is ever expanded into all its pairs.  Equal sets are one node from the start.
   Under each value, documents are first compared with one pivot, the document whose
-  values are most common, which is the origin that copies were made from.  Only documents
-  that the pivot's component doesn't hold are then compared with the rest of the posting
+  values are most common, which is often the origin that copies were made from, then with a
+  few more drawn by hash.  Links found so far join documents into components.  In the end
+  only documents outside a list's largest component are compared with the rest of the
   list, so no link between components is lost.
 """
 
@@ -33,6 +34,8 @@ from sparklocale.session import materialize
 COORDINATES = 32
 #: Two sets with a similarity of 0.8 agree in fewer coordinates once in 30,000 pairs.
 MATCHES = 16
+#: How often posting lists are compared with one pivot each before the rest is compared.
+PIVOT_TURNS = 2
 
 
 def shingle_set(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
@@ -143,19 +146,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     candidates = posted.select("doc.node").distinct()
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(candidates, "node", "left_semi"))
 
-    pivots = posted.groupBy("value").agg(F.max("doc").alias("pivot"))
-    near_pivot = posted.join(pivots, "value").where((F.col("doc.node") != F.col("pivot.node")) & may_agree("doc", "pivot"))
-    tried = materialize(near_pivot.select(F.col("doc.node").alias("a"), F.col("pivot.node").alias("b")).distinct())
-    found = materialize(links(tried, texts, shingle_words, percent))
-
-    parts = materialize(components(found))
-    held = posted.withColumn("node", F.col("doc.node")).join(parts, "node", "left").select("value", "doc", F.coalesce("component", "node").alias("component"))
-    held = materialize(held)
-    main = held.groupBy("value").agg(F.max(F.struct("doc", "component")).alias("top"), F.min("component").alias("least"), F.max("component").alias("most"))
-    outside = held.join(main.where("least != most"), "value").where("component != top.component").select("value", F.col("doc").alias("other"), F.col("component").alias("apart"))
+    def relabelled(parts: DataFrame) -> DataFrame:
+        named = posted.withColumn("node", F.col("doc.node")).join(parts, "node", "left")
+        return materialize(named.select("value", "doc", F.coalesce("component", "node").alias("component")))
+
+    found, held = None, posted.withColumn("component", F.col("doc.node"))
+    for turn in range(PIVOT_TURNS):
+        # First the likely origin of the copies, then documents drawn by hash.
+        draw = F.xxhash64("value", "doc.node", F.lit(turn)) if turn else F.lit(0).cast("long")
+        pivots = held.groupBy("value").agg(F.max(F.struct(draw.alias("draw"), "doc", "component")).alias("pivot"))
+        pairs = held.join(pivots, "value").where((F.col("component") != F.col("pivot.component")) & may_agree("doc", "pivot.doc"))
+        new = materialize(links(pairs.select(F.col("doc.node").alias("a"), F.col("pivot.doc.node").alias("b")), texts, shingle_words, percent))
+        found = found.union(new) if found else new
+        if turn and new.isEmpty():
+            break
+        held = relabelled(components(found))
+
+    main = held.groupBy("value").agg(F.mode("component").alias("main"), F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    outside = held.join(main, "value").where("component != main").select("value", F.col("doc").alias("other"), F.col("component").alias("apart"))
     across = held.join(outside, "value").where((F.col("component") != F.col("apart")) & may_agree("doc", "other"))
-    untried = across.select(F.col("doc.node").alias("a"), F.col("other.node").alias("b")).join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
-    more = links(untried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), texts, shingle_words, percent)
+    one, two = F.col("doc.node"), F.col("other.node")
+    more = links(across.select(F.greatest(one, two).alias("a"), F.least(one, two).alias("b")), texts, shingle_words, percent)
     parts = components(found.union(more))
 
     classes = nodes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))

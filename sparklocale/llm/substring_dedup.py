@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from sparklocale.llm.text import mix
 
 LENGTH, ANCHOR = 50, 16
-BLOCK_BYTES = 2_000_000
-STRETCH = 30_000
+BLOCK_BYTES = 1_500_000
+STRETCH = 40_000
 #: Documents without an id rank last.
 LAST = np.iinfo(np.int64).max
 ASKED = "block long, bucket long, keys binary, runs binary, docs binary, at binary"
@@ -69,13 +69,7 @@ class Block:
         self.first = self.last = np.empty(0, np.int64)
         self.anchors = np.empty(0, np.uint64)
         if len(self.data) >= LENGTH:
-            anchor, at = self._anchors()
-            room = np.repeat(self.ends, lengths) - np.arange(len(self.data))
-            inside = np.flatnonzero(room[: len(at)] >= LENGTH)
-            starts = np.flatnonzero(np.diff(at[inside], prepend=-1))
-            if len(starts):
-                self.first, self.last = inside[starts], inside[np.append(starts[1:], len(inside)) - 1]
-                self.anchors = anchor[self.first]
+            self._find_runs()
 
     def _stretches(self) -> Iterator[tuple[int, np.ndarray]]:
         """The bytes in stretches that stay in the processor's cache, each with what the
@@ -83,9 +77,11 @@ class Block:
         for start in range(0, len(self.data) - LENGTH + 1, STRETCH):
             yield start, self.data[start : start + STRETCH + LENGTH - 1]
 
-    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and position of the anchor of the string at each position."""
-        anchors, places = [], []
+    def _find_runs(self) -> None:
+        whole = np.ones(len(self.data), bool)  # whether a string fits into its text here
+        for start, end in zip(self.ends - [len(t) for t in self.texts], self.ends):
+            whole[max(start, end - LENGTH + 1) : end] = False
+        first, last, place, anchors = [], [], [], []
         for start, data in self._stretches():
             short = hashes(data, ANCHOR)
             # The hash decides and the position breaks ties, towards the left.
@@ -95,10 +91,17 @@ class Block:
                 low, width = np.minimum(low[:-width], low[width:]), 2 * width
             if width < window:
                 low = np.minimum(low[: len(low) - (window - width)], low[window - width :])
-            at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            anchors.append(short[at])
-            places.append(at + start)
-        return np.concatenate(anchors), np.concatenate(places)
+            inside = np.flatnonzero(whole[start : start + len(low)])
+            at = (low[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            new = np.flatnonzero(np.diff(at, prepend=-1))
+            first.append(inside[new] + start)
+            last.append(inside[np.append(new[1:], len(inside))[: len(new)] - 1] + start)
+            place.append(at[new] + start)
+            anchors.append(short[at[new]])
+        first, last, place, anchors = map(np.concatenate, (first, last, place, anchors))
+        new = np.flatnonzero(np.diff(place, prepend=-1))  # a run can go on in the next stretch
+        self.first, self.anchors = first[new], anchors[new]
+        self.last = last[np.append(new[1:], len(last))[: len(new)] - 1]
 
     @cached_property
     def strings(self) -> np.ndarray:
