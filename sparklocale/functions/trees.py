@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+from enum import Enum
 from functools import lru_cache
 
 import pandas as pd
@@ -113,6 +115,7 @@ def parse(text):
     """Parse JSON text strictly (no NaN or Infinity); ``(ok, value)``."""
     if text is None:
         return False, None
+    sys.set_int_max_str_digits(0)  # JSON sets no limit to a number's digits
     try:
         return True, json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError, TypeError):
@@ -195,33 +198,26 @@ def json_valid(texts: pd.Series) -> pd.Series:
 _INDEX = re.compile(r"0|[1-9][0-9]*")
 
 
-def _index(seg: str) -> int | None:
-    """Array index named by a pointer segment (canonical decimal digits only)."""
-    return int(seg) if _INDEX.fullmatch(seg) else None
+def copied(tree):
+    """A copy of the containers of a tree, however deep it is."""
+    top = [tree]
+    todo = [top]
+    while todo:
+        holder = todo.pop()
+        for key, value in enumerate(holder) if isinstance(holder, list) else list(holder.items()):
+            if isinstance(value, (dict, list)):
+                holder[key] = value.copy()
+                todo.append(holder[key])
+    return top[0]
 
 
-def _step(node, seg: str):
-    if isinstance(node, list):
-        i = _index(seg)
-        if i is None:
-            return None, False
-        return (node[i], True) if i < len(node) else (None, False)
+def slot(node, segment: str) -> str | int | None:
+    """The key or index at which ``node`` holds a pointer segment; ``None`` if it doesn't."""
     if isinstance(node, dict):
-        return (node[seg], True) if seg in node else (None, False)
-    return None, False
-
-
-def resolves(tree, pointer: str) -> bool:
-    """Whether the pointer names an existing key or index of ``tree``."""
-    segs = split_pointer(pointer)
-    if not segs:
-        return False
-    node = tree
-    for seg in segs:
-        node, ok = _step(node, seg)
-        if not ok:
-            return False
-    return True
+        return segment if segment in node else None
+    if isinstance(node, list) and _INDEX.fullmatch(segment) and len(segment) < 19 and int(segment) < len(node):
+        return int(segment)
+    return None
 
 
 def overlay(tree, entries: dict[str, str]) -> tuple[object, list[str]]:
@@ -230,74 +226,51 @@ def overlay(tree, entries: dict[str, str]) -> tuple[object, list[str]]:
     Pointers to missing keys or indices are skipped and returned, so a tree that drifted
     since export keeps its shape.
     """
-    if not isinstance(tree, (dict, list)):
-        return tree, sorted(entries)
-    out = json.loads(json.dumps(tree))
-    skipped = []
-    for pointer in sorted(entries):
-        segs = split_pointer(pointer)
-        if not segs:
-            skipped.append(pointer)
-            continue
-        node = out
-        ok = True
-        for seg in segs[:-1]:
-            node, ok = _step(node, seg)
-            if not ok:
+    out, skipped = copied(tree), []
+    for pointer, text in sorted(entries.items()):
+        node, holder, key = out, None, None
+        for segment in split_pointer(pointer) or ():
+            holder, key = node, slot(node, segment)
+            if key is None:
                 break
-        last = segs[-1]
-        if ok and isinstance(node, list):
-            idx = _index(last)
-            ok = idx is not None and idx < len(node)
-            if ok:
-                node[idx] = entries[pointer]
-        elif ok and isinstance(node, dict) and last in node:
-            node[last] = entries[pointer]
-        else:
-            ok = False
-        if not ok:
+            node = holder[key]
+        if key is None:
             skipped.append(pointer)
+        else:
+            holder[key] = text
     return out, skipped
 
 
 def build_sparse(entries: dict[str, str]):
-    """A tree holding only the given pointers: numeric segments make arrays."""
-    root = None
+    """A tree holding only the given pointers.
 
-    def container_for(seg):
-        return [] if _index(seg) is not None else {}
-
-    for pointer in sorted(entries):
-        segs = split_pointer(pointer)
-        if not segs:
-            root = entries[pointer]
-            continue
-        if not isinstance(root, (dict, list)):
-            root = container_for(segs[0])
-        node = root
-        for i, seg in enumerate(segs):
-            last = i == len(segs) - 1
-            value = entries[pointer] if last else None
-            if isinstance(node, list):
-                idx = _index(seg)
-                if idx is None:
-                    break
-                while len(node) <= idx:
-                    node.append(None)
-                if last:
-                    node[idx] = value
-                else:
-                    if not isinstance(node[idx], (dict, list)):
-                        node[idx] = container_for(segs[i + 1])
-                    node = node[idx]
-            else:
-                if last:
-                    node[seg] = value
-                else:
-                    if not isinstance(node.get(seg), (dict, list)):
-                        node[seg] = container_for(segs[i + 1])
-                    node = node[seg]
-    return root
+    A level whose segments are all numbers becomes an array, with nulls in its gaps.  Where
+    the gaps would far outnumber what was sent, it stays an object with those numbers as
+    keys: every pointer still resolves, and no sender decides how much memory it takes.
+    """
+    pointers = {p: parts for p in sorted(entries) if (parts := split_pointer(p))}
+    if not pointers:
+        return entries.get("")
+    top: dict = {"": {}}
+    levels = [(top, "")]
+    for pointer, parts in pointers.items():
+        holder, key = top, ""
+        for part in parts:
+            if not isinstance(holder[key], dict):
+                holder[key] = {}
+                levels.append((holder, key))
+            holder, key = holder[key], part
+            if key not in holder:
+                holder[key] = None
+        holder[key] = entries[pointer]
+    # Inner levels were met after the ones around them, so arrays are made inside out.
+    for holder, key in reversed(levels):
+        level = holder[key]
+        if all(_INDEX.fullmatch(k) and len(k) < 10 for k in level):
+            size = max(map(int, level)) + 1
+            if size <= 100 + 2 * len(level):
+                holder[key] = [level.get(str(i)) for i in range(size)]
+    return top[""]
 
 
 OVERLAY = T.StructType(
@@ -337,86 +310,71 @@ def overlay_json(texts: pd.Series, maps: pd.Series) -> pd.DataFrame:
 # ---------------------------------------------------------------- deflate
 
 
-def _is_embedded(obj) -> bool:
-    if not isinstance(obj, dict):
-        return False
-    ident = obj.get("id")
-    has_id = isinstance(ident, str) or (isinstance(ident, (int, float)) and not isinstance(ident, bool))
-    return has_id and any(k in obj for k in ("createdAt", "updatedAt", "filename", "mimeType"))
+_DOCUMENT_KEYS = ("createdAt", "updatedAt", "filename", "mimeType")
+_BLOCK_KEYS = ("id", "blockType", "blockName")
+
+
+class Place(Enum):
+    """What may become of a value, by where it stands."""
+
+    FIXED = "searched, never collapsed"
+    PLAIN = "collapsed if it is a document and not a tree node"
+    RELATED = "collapsed if it is a document"
+
+
+def places(node, root: bool) -> list[tuple[tuple, object, Place]]:
+    """The values below ``node`` to look at: path, value and place."""
+    if isinstance(node, list):
+        return [((i,), value, Place.FIXED if root else Place.PLAIN) for i, value in enumerate(node)]
+    if node.get("type") == "block" and isinstance(node.get("fields"), dict):
+        children = node.get("children")
+        found = [(("children", i), value, Place.FIXED) for i, value in enumerate(children)] if isinstance(children, list) else []
+        return found + [(("fields", k), value, Place.PLAIN) for k, value in node["fields"].items() if k not in _BLOCK_KEYS]
+    found = [((k,), value, Place.PLAIN) for k, value in node.items()]
+    if isinstance(node.get("relationTo"), str) and "value" in node:
+        found = [x for x in found if x[0] != ("value",)]
+        related = node["value"]
+        if isinstance(related, list):  # its other elements aren't searched
+            found += [(("value", i), value, Place.RELATED) for i, value in enumerate(related) if collapses(value, Place.RELATED)]
+        else:
+            found.append((("value",), related, Place.RELATED))
+    return found
 
 
-def _is_structural(obj: dict) -> bool:
-    return isinstance(obj.get("type"), str) or "children" in obj or "version" in obj
+def collapses(value, place: Place) -> bool:
+    """Whether a value is an embedded document that its place lets collapse."""
+    if place is Place.FIXED or not isinstance(value, dict) or not any(k in value for k in _DOCUMENT_KEYS):
+        return False
+    if isinstance(value.get("id"), bool) or not isinstance(value.get("id"), (str, int, float)):
+        return False
+    return place is Place.RELATED or not (isinstance(value.get("type"), str) or "children" in value or "version" in value)
 
 
 def deflate(tree) -> tuple[object, list[tuple[str, object]]]:
     """Collapse embedded related documents to their ids.
 
-    An embedded document has a string or numeric ``id`` and one of ``createdAt``,
-    ``updatedAt``, ``filename`` or ``mimeType``; it collapses unless it is a tree node (a
-    string ``type``, or a ``children`` or ``version`` key).  Beside a string
-    ``relationTo``, ``value`` or its elements collapse regardless.  In a block node only
-    ``fields`` (except ``id``, ``blockType``, ``blockName``) and ``children`` are visited.
-    The root and the elements of a root array never collapse.  Returns the new tree
-    and ``(pointer, id)`` for each collapsed position.
+    An embedded document has a string or numeric ``id`` and a time stamp or file key.  It
+    collapses unless it looks like a tree node; as a relation's ``value``, or an element of
+    it, it collapses regardless.  Of a block node only the children and the block's own
+    fields are searched.  The root, the elements of a root array and the children of a
+    block stay, but are searched.  Returns the new tree and ``(pointer, id)`` for each
+    collapsed position.
     """
-    refs: list[tuple[str, object]] = []
-
-    def node_pass(node, ptr):
-        # Visit a node that itself must not collapse.
-        if isinstance(node, list):
-            return [node_pass(x, f"{ptr}/{i}") for i, x in enumerate(node)]
-        if not isinstance(node, dict):
-            return node
-        if node.get("type") == "block" and isinstance(node.get("fields"), dict):
-            out = dict(node)
-            fields = {}
-            for k, v in node["fields"].items():
-                p = f"{ptr}/fields/{escape_segment(k)}"
-                fields[k] = v if k in ("id", "blockType", "blockName") else value_pass(v, p)
-            out["fields"] = fields
-            if isinstance(node.get("children"), list):
-                out["children"] = [node_pass(x, f"{ptr}/children/{i}") for i, x in enumerate(node["children"])]
-            return out
-        return {k: value_pass(v, f"{ptr}/{escape_segment(k)}") for k, v in node.items()}
-
-    def value_pass(val, ptr):
-        if isinstance(val, list):
-            return [value_pass(x, f"{ptr}/{i}") for i, x in enumerate(val)]
-        if not isinstance(val, dict):
-            return val
-        if _is_embedded(val) and not _is_structural(val):
-            refs.append((ptr, val["id"]))
-            return val["id"]
-        if isinstance(val.get("relationTo"), str) and "value" in val:
-            inner = val["value"]
-            if _is_embedded(inner):
-                out = {}
-                for k, v in val.items():
-                    if k == "value":
-                        refs.append((f"{ptr}/value", inner["id"]))
-                        out[k] = inner["id"]
-                    else:
-                        out[k] = value_pass(v, f"{ptr}/{escape_segment(k)}")
-                return out
-            if isinstance(inner, list):
-                out = {}
-                for k, v in val.items():
-                    if k == "value":
-                        items = []
-                        for i, item in enumerate(v):
-                            if _is_embedded(item):
-                                refs.append((f"{ptr}/value/{i}", item["id"]))
-                                items.append(item["id"])
-                            else:
-                                items.append(item)
-                        out[k] = items
-                    else:
-                        out[k] = value_pass(v, f"{ptr}/{escape_segment(k)}")
-                return out
-        return node_pass(val, ptr)
-
-    return node_pass(tree, ""), refs
+    out, refs = copied(tree), []
+    todo = [(out, "", True)] if isinstance(out, (dict, list)) else []
+    while todo:
+        node, pointer, root = todo.pop()
+        for path, value, place in places(node, root):
+            if not isinstance(value, (dict, list)):
+                continue
+            here = pointer + "".join(f"/{escape_segment(str(k))}" for k in path)
+            if collapses(value, place):
+                holder = node if len(path) == 1 else node[path[0]]
+                holder[path[-1]] = value["id"]
+                refs.append((here, value["id"]))
+            else:
+                todo.append((value, here, False))
+    return out, refs
 
 
 REF = T.StructType([T.StructField("pointer", T.StringType()), T.StructField("ref_id", T.StringType())])

@@ -104,6 +104,42 @@ def test_deflate_collapses_embedded_documents_but_not_nodes():
     assert trees.deflate(root_doc)[0] == root_doc
 
 
+def test_deflate_by_place():
+    # Made-up trees, one for each place with a rule of its own.
+    doc = {"id": 7, "filename": "f.png"}
+    cases = [
+        ([doc], [doc], []),
+        ({"a": [doc, {"b": doc}]}, {"a": [7, {"b": 7}]}, [("/a/0", 7), ("/a/1/b", 7)]),
+        ({"type": "block", "fields": {"id": doc}, "children": [doc], "other": doc}, None, []),
+        ({"relationTo": "x", "value": {**doc, "type": "t"}, "more": doc}, {"relationTo": "x", "value": 7, "more": 7}, [("/more", 7), ("/value", 7)]),
+        ({"relationTo": "x", "value": [doc, {"deep": doc}]}, {"relationTo": "x", "value": [7, {"deep": doc}]}, [("/value/0", 7)]),
+        ({"a": {"id": True, "filename": "f"}}, None, []),
+    ]
+    for tree, expected, refs in cases:
+        assert trees.deflate(tree) == (tree if expected is None else expected, trees.deflate(tree)[1])
+        assert sorted(trees.deflate(tree)[1]) == refs
+
+
+def test_deep_trees_and_long_numbers():
+    deep = {"id": 1, "filename": "f"}
+    for _ in range(50_000):
+        deep = {"x": [deep]}
+    new, refs = trees.deflate(deep)
+    assert [i for _, i in refs] == [1]
+    pointer = refs[0][0]
+    new, skipped = trees.overlay(new, {pointer: "text"})
+    assert skipped == [] and trees.walk(new, ("x",)) == [(pointer, "text")]
+    while isinstance(deep, dict) and "x" in deep:  # taken apart by hand: freeing it whole would recurse
+        deep = deep["x"].pop()
+    assert trees.parse("9" * 5_000) == (True, 10**5_000 - 1)
+
+
+def test_build_sparse_size_follows_what_was_sent():
+    assert trees.build_sparse({"/200000/heading": "x"}) == {"200000": {"heading": "x"}}
+    assert trees.build_sparse({"": "whole"}) == "whole"
+    assert trees.build_sparse({}) is None
+
+
 def test_json_number_text_matches_javascript_printing(spark):
     from pyspark.sql import functions as F
 
