@@ -14,6 +14,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MIN_WORDS = 10
 
@@ -60,7 +61,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Each text without the given (start, length) spans and the line breaks after them."""
     out = []

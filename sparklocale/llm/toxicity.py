@@ -27,7 +27,7 @@ from sparklocale.llm.language_id import held_out
 from sparklocale.llm.text import in_chunks
 
 #: Toxic documents that the model is fitted on, in expectation, and clean ones.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 4_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1_200, 2_400
 PREFIXES = (4, 5, 6)
 #: Tokens beside a marker within which the chain is worked out; further off, what a marker
 #: still adds is below 0.1 %.
