@@ -1,6 +1,6 @@
 """Removal of byte strings that an earlier document already has.
 
-Every 50-byte string is keyed by the smallest hash among the 16-byte strings inside it, so
+Every 50-byte string is keyed by the smallest hash among the 24-byte strings inside it, so
 equal strings always have the same anchor at the same place.  A run is a stretch of
 neighbouring strings with one anchor.  Three exchanges between blocks of documents settle
 which strings occur earlier, each over what the one before left open:
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sparklocale.llm.text import mix
 
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 24
 BLOCK_BYTES = 1_500_000
 STRETCH = 40_000
 #: Documents without an id rank last.
