@@ -169,7 +169,7 @@ def judge(docs: DataFrame) -> DataFrame:
     alike and a null text fails as too short.
     """
     rules = votes()
-    seen = materialize(measures(docs.select("doc_id", "text")).drop("text").withColumns(rules))
+    seen = materialize(measures(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))).drop("text").withColumns(rules))
     model = fit(seen.where(~base_failed()), list(rules))
     return (
         seen.withColumn("quality", model.posterior())
@@ -179,18 +179,9 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns.
-
-    The model is fitted first and the texts are measured again while they are filtered,
-    so no text is shuffled.
-    """
-    rules = votes()
-    voted = measures(docs.select("text")).drop("text").withColumns(rules).where(~base_failed()).select(*rules)
-    model = fit(voted, list(rules))
-    # The documents' own columns travel in one struct, so none can clash with a count.
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text")
-    passed = measures(whole).withColumns(rules).where(~base_failed() & (model.posterior() >= 0.5))
-    return passed.select("_doc.*")
+    """The documents that pass, with all their columns; rows are matched by id and text."""
+    good = judge(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(good, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.xxhash64("text")), "left_semi")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
