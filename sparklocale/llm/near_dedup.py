@@ -9,6 +9,10 @@ documents that agree in at least ``MATCHES`` coordinates are compared on their f
   document is posted only under its rarest ones.  Values that nobody shares are dropped,
   so most documents aren't posted at all, and values that a common passage brings to very
   many documents are skipped.
+* Postings carry the size of the set and a parity sketch of it (Mitzenmacher, Pagh, Pham,
+  "Efficient Estimation for High Similarities using Odd Sketches", 2014), which bounds how
+  many shingles two sets differ in.  Texts are moved and compared only where that bound
+  leaves a link possible.
 * No group is ever expanded into all its pairs.  Equal sets are one node from the start.
   Under each value, documents are first compared with one pivot, the document whose
   values are most common, which is often the origin that copies were made from, then with a
@@ -36,6 +40,8 @@ COORDINATES = 32
 MATCHES = 16
 #: How often posting lists are compared with one pivot each before the rest is compared.
 PIVOT_TURNS = 2
+#: Bits of a parity sketch.
+SKETCH_BITS = 512
 
 
 def shingle_set(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
@@ -47,8 +53,9 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, the size of its set, a 128-bit key of the set and its signature.
 
     The coordinate's number is part of each value.  ``low`` and ``high`` have four bits of
-    each coordinate, enough to count quickly in how many two documents may agree.  Empty
-    sets have no key.
+    each coordinate, enough to count quickly in how many two documents may agree.  Each
+    bit of ``sketch`` tells whether an odd number of shingles fell on it.  Empty sets have
+    no key.
     """
     factors = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
     number = np.arange(COORDINATES, dtype=np.uint64)
@@ -56,11 +63,13 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, keys, values, low_bits, high_bits = [], [], [], [], []
+            sizes, keys, values, low_bits, high_bits, sketches = [], [], [], [], [], []
             for text in batch["text"].tolist():
                 found = shingle_set(lower_words(text), hashes, shingle_words)
                 sizes.append(len(found))
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+                odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) % 2
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 if len(found):
                     low = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
                     for at in range(0, len(found), 4096):
@@ -74,9 +83,9 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     values.append(None)
                     low_bits.append(0)
                     high_bits.append(0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "set_key": keys, "signature": values, "low": low_bits, "high": high_bits})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "set_key": keys, "signature": values, "low": low_bits, "high": high_bits, "sketch": sketches})
 
-    schema = "doc_id long, n_shingles long, set_key binary, signature array<long>, low long, high long"
+    schema = "doc_id long, n_shingles long, set_key binary, signature array<long>, low long, high long, sketch array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(sign, schema)
 
 
@@ -91,6 +100,23 @@ def may_agree(one: str, other: str) -> Column:
     return COORDINATES - differ >= MATCHES
 
 
+def may_be_similar(one: str, other: str, percent: int) -> Column:
+    """Whether two postings may have ``percent`` of their union in common.
+
+    Such sets differ in at most ``most`` shingles, and neither their sizes nor their
+    sketches can differ by more.  In long texts several shingles share a bit; there the
+    limit is five standard deviations over what ``most`` random shingles would flip.
+    """
+    sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    most = F.floor((sizes[0] + sizes[1]) * (100 - percent) / (100 + percent))
+    flipped = F.lit(0)
+    for i in range(SKETCH_BITS // 64):
+        flipped = flipped + F.bit_count(F.col(f"{one}.sketch")[i].bitwiseXOR(F.col(f"{other}.sketch")[i]))
+    expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS))
+    deviation = F.sqrt(SKETCH_BITS / 4 * (1 - F.exp(-4 * most / SKETCH_BITS)))
+    return (F.abs(sizes[0] - sizes[1]) <= most) & (flipped <= F.least(most.cast("double"), expected + 5 * deviation))
+
+
 def postings(nodes: DataFrame) -> DataFrame:
     """``value`` and ``doc`` for the rarest shared values of every node that could have a
     partner.  ``doc`` orders documents by how common their values are, then by id."""
@@ -105,8 +131,8 @@ def postings(nodes: DataFrame) -> DataFrame:
     )
     # The values that nobody shares are the rarest of all and take the first places.
     posted = F.slice("shared", 1, F.greatest(F.lit(0), rarest - (COORDINATES - F.size("shared"))))
-    doc = F.struct("common", (-F.col("node")).alias("smaller"), "node", "low", "high")
-    return listed.join(nodes.select("node", "low", "high"), "node").select(doc.alias("doc"), F.explode(posted).alias("p")).select("p.value", "doc")
+    doc = F.struct("common", (-F.col("node")).alias("smaller"), "node", "n_shingles", "low", "high", "sketch")
+    return listed.join(nodes.select("node", "n_shingles", "low", "high", "sketch"), "node").select(doc.alias("doc"), F.explode(posted).alias("p")).select("p.value", "doc")
 
 
 def links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -139,8 +165,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     signed = materialize(signatures(docs, shingle_words))
     named = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    first = F.min(F.struct("doc_id", "signature", "low", "high")).alias("x")
-    nodes = materialize(named.groupBy("set_key").agg(first).select("set_key", F.col("x.doc_id").alias("node"), "x.signature", "x.low", "x.high"))
+    first = F.min(F.struct("doc_id", "n_shingles", "signature", "low", "high", "sketch")).alias("x")
+    nodes = materialize(named.groupBy("set_key").agg(first).select("set_key", F.col("x.doc_id").alias("node"), "x.*").drop("doc_id"))
     posted = materialize(postings(nodes))
     # Only texts that are posted are moved to be compared.
     candidates = posted.select("doc.node").distinct()
@@ -150,12 +176,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         named = posted.withColumn("node", F.col("doc.node")).join(parts, "node", "left")
         return materialize(named.select("value", "doc", F.coalesce("component", "node").alias("component")))
 
+    def may_link(one: str, other: str) -> Column:
+        return may_be_similar(one, other, percent) & may_agree(one, other)
+
     found, held = None, posted.withColumn("component", F.col("doc.node"))
     for turn in range(PIVOT_TURNS):
         # First the likely origin of the copies, then documents drawn by hash.
         draw = F.xxhash64("value", "doc.node", F.lit(turn)) if turn else F.lit(0).cast("long")
         pivots = held.groupBy("value").agg(F.max(F.struct(draw.alias("draw"), "doc", "component")).alias("pivot"))
-        pairs = held.join(pivots, "value").where((F.col("component") != F.col("pivot.component")) & may_agree("doc", "pivot.doc"))
+        pairs = held.join(pivots, "value").where((F.col("component") != F.col("pivot.component")) & may_link("doc", "pivot.doc"))
         new = materialize(links(pairs.select(F.col("doc.node").alias("a"), F.col("pivot.doc.node").alias("b")), texts, shingle_words, percent))
         found = found.union(new) if found else new
         if turn and new.isEmpty():
@@ -164,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     main = held.groupBy("value").agg(F.mode("component").alias("main"), F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     outside = held.join(main, "value").where("component != main").select("value", F.col("doc").alias("other"), F.col("component").alias("apart"))
-    across = held.join(outside, "value").where((F.col("component") != F.col("apart")) & may_agree("doc", "other"))
+    across = held.join(outside, "value").where((F.col("component") != F.col("apart")) & may_link("doc", "other"))
     one, two = F.col("doc.node"), F.col("other.node")
     more = links(across.select(F.greatest(one, two).alias("a"), F.least(one, two).alias("b")), texts, shingle_words, percent)
     parts = components(found.union(more))
