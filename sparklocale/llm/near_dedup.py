@@ -32,8 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklocale.llm.components import components
+from sparklocale.llm.tables import stored
 from sparklocale.llm.text import WordHashes, lower_words, mix, windows
-from sparklocale.session import materialize
 
 COORDINATES = 32
 #: Two sets with a similarity of 0.8 agree in fewer coordinates once in 30,000 pairs.
@@ -163,18 +163,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     is kept.  Rows that share a ``doc_id`` should have been made one before; if their
     texts differ, each row gets the component of its own text.
     """
-    signed = materialize(signatures(docs, shingle_words))
+    signed = stored(signatures(docs, shingle_words))
     named = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     first = F.min(F.struct("doc_id", "n_shingles", "signature", "low", "high", "sketch")).alias("x")
-    nodes = materialize(named.groupBy("set_key").agg(first).select("set_key", F.col("x.doc_id").alias("node"), "x.*").drop("doc_id"))
-    posted = materialize(postings(nodes))
+    nodes = stored(named.groupBy("set_key").agg(first).select("set_key", F.col("x.doc_id").alias("node"), "x.*").drop("doc_id"))
+    posted = stored(postings(nodes))
     # Only texts that are posted are moved to be compared.
     candidates = posted.select("doc.node").distinct()
-    texts = materialize(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(candidates, "node", "left_semi"))
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(candidates, "node", "left_semi"))
 
     def relabelled(parts: DataFrame) -> DataFrame:
         named = posted.withColumn("node", F.col("doc.node")).join(parts, "node", "left")
-        return materialize(named.select("value", "doc", F.coalesce("component", "node").alias("component")))
+        return stored(named.select("value", "doc", F.coalesce("component", "node").alias("component")))
 
     def may_link(one: str, other: str) -> Column:
         return may_be_similar(one, other, percent) & may_agree(one, other)
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         draw = F.xxhash64("value", "doc.node", F.lit(turn)) if turn else F.lit(0).cast("long")
         pivots = held.groupBy("value").agg(F.max(F.struct(draw.alias("draw"), "doc", "component")).alias("pivot"))
         pairs = held.join(pivots, "value").where((F.col("component") != F.col("pivot.component")) & may_link("doc", "pivot.doc"))
-        new = materialize(links(pairs.select(F.col("doc.node").alias("a"), F.col("pivot.doc.node").alias("b")), texts, shingle_words, percent))
+        new = stored(links(pairs.select(F.col("doc.node").alias("a"), F.col("pivot.doc.node").alias("b")), texts, shingle_words, percent))
         found = found.union(new) if found else new
         if turn and new.isEmpty():
             break
