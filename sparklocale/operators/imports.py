@@ -220,8 +220,8 @@ def _leaf_regex(fld: Field, leaf) -> str:
     for step in leaf.steps:
         rx += "/" + re.escape(step.name) if step.kind == "key" else "/[0-9]+"
     if leaf.kind == "json":
-        return "^" + rx + "(/.*)?$" if rx else "^.*$"
-    return "^" + rx + "$"
+        return r"(?s)\A" + rx + r"(/.*)?\z" if rx else r"(?s)\A.*\z"
+    return r"\A" + rx + r"\z"
 
 
 def route(fld: Field, pointer: Column) -> Column:
