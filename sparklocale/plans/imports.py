@@ -338,9 +338,9 @@ def _leaf_rules(leaf):
         out = []
         if leaf.required:
             out.append(F.when(~present, failure("required", F.lit(None))))
-        if leaf.min_length:
+        if leaf.min_length is not None:
             out.append(F.when(present & (length < leaf.min_length), failure("min_length", length)))
-        if leaf.max_length:
+        if leaf.max_length is not None:
             out.append(F.when(present & (length > leaf.max_length), failure("max_length", length)))
         return F.filter(F.array(*out), lambda x: x.isNotNull())
 
@@ -353,7 +353,7 @@ def _violations(t: ResourceType, upd: DataFrame, dropped: DataFrame) -> DataFram
     for fld in t.translatable_fields:
         n = F.col(f"n_{fld.name}")
         for leaf in fld.localized_leaves:
-            if leaf.kind != "scalar" or not (leaf.required or leaf.min_length or leaf.max_length):
+            if leaf.kind != "scalar" or not (leaf.required or leaf.min_length is not None or leaf.max_length is not None):
                 continue
             rules = _leaf_rules(leaf)
             if leaf.path == "":
