@@ -1,4 +1,4 @@
-"""Document quality by weak supervision, in DataFrame functions only.
+"""Document quality by weak supervision; texts are read by DataFrame functions only.
 
 Each rule votes good (1), bad (-1) or abstains (0).  No labels are needed: expectation-
 maximisation weighs the rules by how well each agrees with what the others say, and a
@@ -6,8 +6,8 @@ document is kept when its posterior probability of being good reaches a half.  O
 that fires by mistake therefore doesn't throw a document out.
 
 The model sees documents only through their vote patterns.  There are at most
-3 ** (number of rules) of them, so after one pass over the texts every iteration works on
-a table of bounded size, however large the corpus is.
+3 ** (number of rules) of them, so after one pass over the texts the model is estimated
+from a table of bounded size, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ FUNCTION_WORDS = (
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: What the rules' starting rates weigh beside the votes, as a share of all documents.
+START_WEIGHT = 0.05
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -119,47 +122,59 @@ def votes() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class RuleModel:
-    """Share of good documents, and each rule's accuracy as four rates: how often it votes
-    good and bad on good documents (``on_good``) and on bad ones (``on_bad``)."""
+    """Share of good documents, and each rule's habits: how often it votes bad, abstains and
+    votes good on good documents (``on_good``) and on bad ones (``on_bad``)."""
 
     prior: float
-    on_good: dict[str, tuple[float, float]]
-    on_bad: dict[str, tuple[float, float]]
+    on_good: dict[str, tuple[float, float, float]]
+    on_bad: dict[str, tuple[float, float, float]]
 
     def posterior(self) -> Column:
-        """Probability that a document with these votes is good; abstaining says nothing."""
-        log_odds = F.lit(math.log(self.prior / (1 - self.prior)))
+        """Probability that a document with these votes is good: 1 if no rule votes bad."""
+        log_odds, objected = F.lit(math.log(self.prior / (1 - self.prior))), F.lit(False)
         for r in self.on_good:
-            up, down = (math.log(g / b) for g, b in zip(self.on_good[r], self.on_bad[r]))
-            log_odds = log_odds + F.when(F.col(r) == 1, up).when(F.col(r) == -1, down).otherwise(0.0)
-        return 1 / (1 + F.exp(-log_odds))
+            bad, none, good = (math.log(g / b) for g, b in zip(self.on_good[r], self.on_bad[r]))
+            log_odds = log_odds + F.when(F.col(r) == 1, good).when(F.col(r) == -1, bad).otherwise(none)
+            objected = objected | (F.col(r) == -1)
+        return F.when(objected, 1 / (1 + F.exp(-log_odds))).otherwise(1.0)
 
 
-def fit(voted: DataFrame, rules: list[str], rounds: int = 20) -> RuleModel:
-    """Prior and accuracies by expectation-maximisation over all documents' votes.
+def estimate(votes: np.ndarray, n: np.ndarray, rules: list[str], most_rounds: int = 5_000) -> RuleModel:
+    """The model of ``n`` documents with each row of ``votes``, by expectation-maximisation
+    until nothing changes.
 
-    Rules start as better than chance and must stay so, which says which of the two
-    classes is the good one.  Without documents the starting values remain.
+    Documents that no rule votes against are known to be good.  They anchor the good class,
+    so it can't drift off when many others are flagged.  Rules start as better than chance
+    and must stay so; the starting values count as a few more documents, so a rule that
+    rarely votes still says something.
     """
-    patterns = materialize(voted.groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1))
-    model = RuleModel(0.8, dict.fromkeys(rules, (0.5, 0.02)), dict.fromkeys(rules, (0.25, 0.3)))
-    for _ in range(rounds):
-        good, n = F.col("good"), F.col("n")
-        sums = [F.sum(n * good).alias("good"), F.sum(n * (1 - good)).alias("bad")]
-        for r in rules:
-            for vote, name in ((1, "up"), (-1, "down")):
-                here = F.when(F.col(r) == vote, n).otherwise(0)
-                sums += [F.sum(here * good).alias(f"{name}_good_{r}"), F.sum(here * (1 - good)).alias(f"{name}_bad_{r}")]
-        got = patterns.withColumn("good", model.posterior()).agg(*sums).first()
-        if got["good"] is None:
+    # Only a rule that has good votes can split its other documents in two.
+    praises = (votes == 1).any(axis=0)[:, None]
+    start_good, start_bad = np.where(praises, [0.02, 0.28, 0.7], [0.02, 0.97, 0.01]), np.where(praises, [0.3, 0.5, 0.2], [0.3, 0.692, 0.008])
+    prior, on_good, on_bad = 0.8, start_good, start_bad
+    outcome = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
+    anchored = ~(votes == -1).any(axis=1)
+    trust = START_WEIGHT * n.sum()
+    for _ in range(most_rounds if n.sum() else 0):
+        log_odds = math.log(prior / (1 - prior)) + (outcome * np.log(on_good / on_bad)).sum(axis=(1, 2))
+        good = np.where(anchored, 1.0, 1 / (1 + np.exp(-np.clip(log_odds, -500, 500))))
+        rates = lambda w, start: (np.einsum("p,prv->rv", w, outcome) + trust * start) / (w.sum() + trust)
+        last, on_good, on_bad = (prior, on_good, on_bad), rates(n * good, start_good), rates(n * (1 - good), start_bad)
+        down = np.minimum(np.maximum(on_bad[:, 0], 1.2 * on_good[:, 0]), (1 + on_good[:, 0]) / 2)
+        up = np.minimum(np.minimum(on_bad[:, 2], on_good[:, 2] / 1.2), (1 - down) * 0.999)
+        on_bad = np.stack([down, 1 - down - up, up], axis=1)
+        prior = min(0.98, max(0.02, float((n * good).sum() / n.sum())))
+        if all(np.allclose(x, y, rtol=0, atol=1e-8) for x, y in zip(last, (prior, on_good, on_bad))):
             break
-        rate = lambda name, of, r: (got[f"{name}_{of}_{r}"] + 0.01) / (got[of] + 1)
-        on_good = {r: (rate("up", "good", r), rate("down", "good", r)) for r in rules}
-        on_bad = {r: (min(rate("up", "bad", r), on_good[r][0] / 1.2), max(rate("down", "bad", r), on_good[r][1] * 1.2)) for r in rules}
-        last, model = model, RuleModel(min(0.98, max(0.02, got["good"] / (got["good"] + got["bad"]))), on_good, on_bad)
-        if abs(model.prior - last.prior) < 1e-4:
-            break
-    return model
+    named = lambda rates: {r: tuple(map(float, x)) for r, x in zip(rules, rates)}
+    return RuleModel(prior, named(on_good), named(on_bad))
+
+
+def fit(voted: DataFrame, rules: list[str]) -> RuleModel:
+    """The model of all documents' votes, from how often each pattern of votes occurs."""
+    patterns = voted.groupBy(*rules).agg(F.count("*").alias("n")).orderBy(*rules).collect()
+    table = np.array([[*p] for p in patterns], dtype=float).reshape(-1, len(rules) + 1)
+    return estimate(table[:, :-1], table[:, -1], rules)
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -63,6 +63,23 @@ def test_quality_counts(docs, rows):
     assert quality_rules.keep_good(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("flagged", [5, 8, 12, 20, 40])
+def test_clean_documents_stay_beside_many_flagged_ones(spark, flagged):
+    rules = list(quality_rules.votes())
+    vote = lambda n, **given: {r: given.get(r, 0) for r in rules} | {"n": int(n * 100)}
+    part = flagged / 4
+    patterns = [
+        vote(100 - flagged, function_words=1),
+        vote(2 * part, symbols=-1, function_words=1),
+        vote(part, capitals=-1, repetition=-1, function_words=1),
+        vote(part, capitals=-1, symbols=-1),
+    ]
+    table = spark.createDataFrame(patterns)
+    model = quality_rules.fit(table.withColumn("_", F.explode(F.sequence(F.lit(1), "n"))), rules)
+    clean, _, *agreed = [r["q"] for r in table.coalesce(1).select(model.posterior().alias("q")).collect()]
+    assert clean >= 0.5 and max(agreed) < 0.5
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
