@@ -102,8 +102,9 @@ def base_failed() -> Column:
 def votes() -> dict[str, Column]:
     """The rules, over the columns of ``measures``.
 
-    Most rules know one kind of defect, so they vote bad or abstain; function words are
-    evidence for running prose, and their total absence is evidence against it.
+    Most rules know one kind of defect, so they vote bad or abstain.  Function words are
+    evidence for running prose; a text without them may be in a language that isn't listed,
+    so there the rule abstains.
     """
     per_word = lambda name: F.col(name) / F.greatest(F.col("n_words"), F.lit(1))
     letters, lines = F.greatest(F.col("word_chars"), F.lit(1)), F.greatest(F.col("n_lines"), F.lit(1))
@@ -114,7 +115,7 @@ def votes() -> dict[str, Column]:
         "repetition": per_word("n_repeat_words") >= 0.3,
         "repeated_lines": F.col("n_dup_lines") / lines >= 0.3,
         "word_length": ~per_word("word_chars").between(2, 15),
-        "function_words": F.col("n_function_words") == 0,
+        "function_words": F.lit(False),
     }
     good = {"function_words": per_word("n_function_words") >= 0.05}
     return {r: F.when(bad[r], -1).when(good.get(r, F.lit(False)), 1).otherwise(0).cast("int") for r in bad}
@@ -130,11 +131,14 @@ class RuleModel:
     on_bad: dict[str, tuple[float, float, float]]
 
     def posterior(self) -> Column:
-        """Probability that a document with these votes is good: 1 if no rule votes bad."""
+        """Probability that a document with these votes is good: 1 if no rule votes bad.
+
+        Abstaining never counts against a document, as a rule may not know its language.
+        """
         log_odds, objected = F.lit(math.log(self.prior / (1 - self.prior))), F.lit(False)
         for r in self.on_good:
             bad, none, good = (math.log(g / b) for g, b in zip(self.on_good[r], self.on_bad[r]))
-            log_odds = log_odds + F.when(F.col(r) == 1, good).when(F.col(r) == -1, bad).otherwise(none)
+            log_odds = log_odds + F.when(F.col(r) == 1, good).when(F.col(r) == -1, bad).otherwise(max(0.0, none))
             objected = objected | (F.col(r) == -1)
         return F.when(objected, 1 / (1 + F.exp(-log_odds))).otherwise(1.0)
 

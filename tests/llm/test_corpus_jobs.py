@@ -80,6 +80,17 @@ def test_clean_documents_stay_beside_many_flagged_ones(spark, flagged):
     assert clean >= 0.5 and max(agreed) < 0.5
 
 
+def test_clean_documents_of_unlisted_languages_stay(spark):
+    rng = random.Random(8)
+    english = [f"the {words(rng, 3)} of {words(rng, 3)}" for _ in range(2_000)]
+    texts = [" ".join(rng.sample(english, 12)) for _ in range(80)]
+    texts += [words(rng, 90, letters) for letters in ("абвгдежзик", "ابتثجحخدذر") for _ in range(5)]
+    texts += [" ".join(f"#{w}" for w in words(rng, 90, "xyzvw").split()) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in quality_rules.judge(docs).where("kept").collect()}
+    assert kept == set(range(90))
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
