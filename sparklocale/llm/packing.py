@@ -42,7 +42,8 @@ class PieceIds(dict):
     The tokenizer never merges across the start of a word, so a text's ids are those of
     its words in a row, and each distinct word is tokenised once.  Words are keyed with
     what stands before them: ``"\\nword"`` after a line break, ``"word"`` after a blank.
-    Texts with any other white space are tokenised whole.
+    Texts with any other white space are tokenised whole, and texts that spell out an added
+    token, such as an end mark, by ``tokenizers`` itself.
 
     The vocabulary is read with ``tokenizers``.  In such a vocabulary an entry's id is
     also its merge rank, so ``tiktoken`` finds the same ids several times faster.
@@ -58,9 +59,9 @@ class PieceIds(dict):
         # the characters from 256 on.
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        loaded = Tokenizer.from_file(tokenizer_file)
-        special = {t.content for t in loaded.get_added_tokens_decoder().values()}
-        ranks = {bytes(byte_of[c] for c in t): i for t, i in loaded.get_vocab().items() if t not in special}
+        self.loaded = loaded = Tokenizer.from_file(tokenizer_file)
+        self.added = {t.content for t in loaded.get_added_tokens_decoder().values()}
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in loaded.get_vocab().items() if t not in self.added}
         self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
@@ -76,7 +77,9 @@ class PieceIds(dict):
         """The ids of a text; null counts as empty."""
         if not text:
             return b""
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if any(token in text for token in self.added):
+            return np.array(self.loaded.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if " ".join(text.split()) != text.replace("\n", " "):
             return self.encode(text)  # some gap is more than one blank or line break
         words = text.replace("\n", " \n").split(" ")
         first = self.encode(words[0])

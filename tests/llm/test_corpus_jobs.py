@@ -106,6 +106,17 @@ def test_packing_round_trip(docs, rows):
     assert packed.groupby("sequence_id")["length"].sum().max() <= 1024
 
 
+def test_ids_of_odd_white_space_and_added_tokens():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, ids_of = Tokenizer.from_file(file), packing.PieceIds(file)
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    texts = ["a\tb\tc\n\n", "a\u00a0b\n\nc", "a\u00a0b c\n", " a\tb", "a\x85b  c", "a\x1cb\n\nc", "a\nb c", *(f"one {t} two{t}" for t in added)]
+    for text in texts:
+        assert [*memoryview(ids_of.of(text)).cast("I")] == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_local_search_empties_bins():
     lengths = [6, 6, 4, 4, 5, 5]
     bins = packing.local_search([[0], [1], [2, 4], [3, 5]], lengths, 10)
