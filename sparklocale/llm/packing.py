@@ -269,18 +269,20 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, block: int = BLOCK) -> DataFra
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece with its place in a sequence.
+    """Tokenise and pack ``docs``: one row per piece with its token ids and its place in a
+    sequence.
 
     Null texts count as empty, and an empty document is its end token alone; repeated
     rows are packed as often as they occur.
     """
-    return pack(materialize(token_pieces(docs, tokenizer_file, most=size)), size)
+    return pack(materialize(token_pieces(docs, tokenizer_file, most=size, keep_ids=True)), size)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Every document in sequences of at most 1024 tokens.
+    """The place of every document in sequences of at most 1024 tokens, with checksums for
+    the token ids.
 
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file)
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file).drop("ids")

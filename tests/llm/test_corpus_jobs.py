@@ -104,6 +104,8 @@ def test_packing_round_trip(docs, rows):
     assert packed["length"].sum() == sum(len(k) * n for k, n in expected.items())
     assert (packed.groupby("sequence_id")["length"].cumsum() - packed["length"] == packed["offset"]).all()
     assert packed.groupby("sequence_id")["length"].sum().max() <= 1024
+    assert sorted(i for part in packed["ids"] for i in part) == sorted(i for k, n in expected.items() for i in k * n)
+    assert all(zlib.crc32(ids.astype("<u4").tobytes()) == crc for ids, crc in zip(packed["ids"], packed["ids_crc32"]))
 
 
 def test_ids_of_odd_white_space_and_added_tokens():
