@@ -241,16 +241,20 @@ def overlay(tree, entries: dict[str, str]) -> tuple[object, list[str]]:
     return out, skipped
 
 
-def build_sparse(entries: dict[str, str]):
-    """A tree holding only the given pointers.
+#: Nulls that fill the gaps of one sparse tree's arrays, at most.
+MOST_GAPS = 1_000_000
+
+
+def sparse_tree(entries: dict[str, str]) -> tuple[object, list[str]]:
+    """A tree holding only the given pointers, and the pointers that it can't hold.
 
-    A level whose segments are all numbers becomes an array, with nulls in its gaps.  Where
-    the gaps would far outnumber what was sent, it stays an object with those numbers as
-    keys: every pointer still resolves, and no sender decides how much memory it takes.
+    A level whose segments are all numbers becomes an array, with nulls in its gaps.
+    Indices that would need more than ``MOST_GAPS`` nulls are skipped and their pointers
+    returned, so no sender decides how much memory a tree takes.
     """
     pointers = {p: parts for p in sorted(entries) if (parts := split_pointer(p))}
     if not pointers:
-        return entries.get("")
+        return entries.get(""), []
     top: dict = {"": {}}
     levels = [(top, "")]
     for pointer, parts in pointers.items():
@@ -264,13 +268,35 @@ def build_sparse(entries: dict[str, str]):
                 holder[key] = None
         holder[key] = entries[pointer]
     # Inner levels were met after the ones around them, so arrays are made inside out.
+    gaps, cut = MOST_GAPS, False
     for holder, key in reversed(levels):
         level = holder[key]
-        if all(_INDEX.fullmatch(k) and len(k) < 10 for k in level):
-            size = max(map(int, level)) + 1
-            if size <= 100 + 2 * len(level):
-                holder[key] = [level.get(str(i)) for i in range(size)]
-    return top[""]
+        if all(map(_INDEX.fullmatch, level)):
+            places = sorted((int(k) if len(k) < 19 else 10**18, k) for k in level)
+            while places and places[-1][0] + 1 - len(places) > gaps:
+                places.pop()
+                cut = True
+            holder[key] = [None] * (places[-1][0] + 1 if places else 0)
+            gaps -= len(holder[key]) - len(places)
+            for i, k in places:
+                holder[key][i] = level[k]
+    if not cut:
+        return top[""], []
+    skipped = []
+    for pointer, parts in pointers.items():
+        node = top[""]
+        for part in parts:
+            at = slot(node, part)
+            if at is None:
+                skipped.append(pointer)
+                break
+            node = node[at]
+    return (top[""] if len(skipped) < len(pointers) else None), skipped
+
+
+def build_sparse(entries: dict[str, str]):
+    """The tree of ``sparse_tree`` alone."""
+    return sparse_tree(entries)[0]
 
 
 OVERLAY = T.StructType(
@@ -292,8 +318,9 @@ def overlay_json(texts: pd.Series, maps: pd.Series) -> pd.DataFrame:
     for text, entries in zip(texts, maps):
         entries = dict(entries) if entries is not None else {}
         if text is None:
-            out_json.append(dumps(build_sparse(entries)) if entries else None)
-            out_skipped.append([])
+            tree, skipped = sparse_tree(entries)
+            out_json.append(dumps(tree) if len(skipped) < len(entries) else None)
+            out_skipped.append(skipped)
             continue
         ok, tree = parse(text)
         if not ok:

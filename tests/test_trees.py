@@ -134,8 +134,13 @@ def test_deep_trees_and_long_numbers():
     assert trees.parse("9" * 5_000) == (True, 10**5_000 - 1)
 
 
-def test_build_sparse_size_follows_what_was_sent():
-    assert trees.build_sparse({"/200000/heading": "x"}) == {"200000": {"heading": "x"}}
+def test_build_sparse_makes_arrays_of_any_size():
+    children = trees.build_sparse({"/root/children/150/text": "x"})["root"]["children"]
+    assert children == [None] * 150 + [{"text": "x"}]
+    assert trees.build_sparse({"/200000/heading": "x"}) == [None] * 200_000 + [{"heading": "x"}]
+    far = f"/a/{10**12}/text"
+    assert trees.sparse_tree({"/a/1/text": "x", far: "y"}) == ({"a": [None, {"text": "x"}]}, [far])
+    assert trees.sparse_tree({far: "y"}) == (None, [far])
     assert trees.build_sparse({"": "whole"}) == "whole"
     assert trees.build_sparse({}) is None
 
