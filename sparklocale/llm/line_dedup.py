@@ -1,26 +1,71 @@
-"""Removal of lines that an earlier document already has.
+"""Removal of lines and passages that an earlier document already has.
 
 Lines are normalised and grouped over the whole corpus by a 128-bit digest.  The
 occurrence with the smallest ``doc_id``, then the smallest offset, stays; all others go.
+Passages inside lines or across line breaks are found by pieces whose ends depend only on
+the words there, so copies are cut alike wherever they stand; up to a piece at either end
+of a copied passage stays.
 Only digests and offsets are shuffled.  A line that very many documents share is reduced
 before the shuffle and split by Spark's skew handling in the join, never gathered.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sparklocale.llm.text import in_chunks
+
 MIN_WORDS = 10
+#: Normalised characters of a passage, at least.
+MIN_CHARS = 80
+#: One word in so many ends a piece.
+PIECE_WORDS = 6
+#: Words; of scripts written without blanks, single characters.
+_WORDS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]|[^\s\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]+")
+
+
+class PieceEnds(dict):
+    """Whether a word ends a piece, kept while a worker meets the word again."""
+
+    limit = 1_000_000
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= self.limit:
+            self.clear()
+        ends = self[word] = zlib.crc32(word.encode()) % PIECE_WORDS == 0
+        return ends
+
+
+def passages(text: str, ends: PieceEnds) -> Iterator[tuple[int, int, bytes]]:
+    """Start, length and digest of the shortest run of pieces from each piece on that has
+    ``MIN_CHARS`` characters."""
+    found = list(_WORDS.finditer(text))
+    words = [m.group().lower() for m in found]
+    marks = sorted({0, len(words), *(i + 1 for i, w in enumerate(words) if ends[w])})
+    size = [0]
+    for w in words:
+        size.append(size[-1] + len(w) + 1)
+    last = 0
+    for a in marks:
+        while last < len(marks) and size[marks[last]] - size[a] <= MIN_CHARS:
+            last += 1
+        if last == len(marks):
+            return
+        b = marks[last]
+        start = found[a].start()
+        yield start, found[b - 1].end() - start, xxhash.xxh3_128_digest(" ".join(words[a:b]).encode())
 
 
 def line_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Each line of at least ``min_words`` words: where it lies and its digest.
+    """Each line of at least ``min_words`` words and each passage: where it lies and its digest.
 
     Normalising lower-cases a line and makes white space single blanks.  ``start`` and
     ``length`` count characters of the text as it is.  Shorter lines are headings, list
@@ -29,24 +74,28 @@ def line_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for name, key, text in zip(batch["doc_id"].tolist(), batch["text_key"].tolist(), batch["text"].tolist()):
-                start = 0
-                for line in (text or "").split("\n"):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        rows.append((name, key, start, len(line), xxhash.xxh3_128_digest(" ".join(words).encode())))
-                    start += len(line) + 1
-            out = pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "length", "digest"])
-            yield out.astype({"doc_id": "Int64"})
+        ends = PieceEnds()
+        for whole_batch in batches:
+            for a, b in in_chunks(whole_batch["text"].tolist()):
+                batch, rows = whole_batch.iloc[a:b], []
+                for name, key, text in zip(batch["doc_id"].tolist(), batch["text_key"].tolist(), batch["text"].tolist()):
+                    rows += [(name, key, at, n, digest, False) for at, n, digest in passages(text or "", ends)]
+                    start = 0
+                    for line in (text or "").split("\n"):
+                        words = line.lower().split()
+                        if len(words) >= min_words:
+                            rows.append((name, key, start, len(line), xxhash.xxh3_128_digest(" ".join(words).encode()), True))
+                        start += len(line) + 1
+                out = pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "length", "digest", "is_line"])
+                yield out.astype({"doc_id": "Int64"})
 
     whole = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
-    return whole.mapInPandas(split, "doc_id long, text_key long, start long, length long, digest binary")
+    return whole.mapInPandas(split, "doc_id long, text_key long, start long, length long, digest binary, is_line boolean")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line to remove, with the document that keeps it.
+    """One row per stretch to remove, with the document that keeps it (its beginning, if
+    several do).  Lines may repeat within a document; passages go only if an earlier one has them.
 
     Rows without a ``doc_id`` rank last.  Rows that repeat a ``doc_id`` and its text are
     one document, so they never remove each other's lines.
@@ -54,23 +103,33 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     units = line_units(docs, min_words)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start", "text_key")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    earlier = F.col("first.doc_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("first.doc_id") < F.col("doc_id")))
+    gone = units.join(first, "digest").where(F.when(F.col("is_line"), ~place.eqNullSafe(F.col("first"))).otherwise(earlier))
+    # Stretches that overlap become one.
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("length"))
+    reached = F.max(F.col("start") + F.col("length")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int")
     return (
-        units.join(first, "digest")
-        .where(~place.eqNullSafe(F.col("first")))
-        .select("doc_id", F.col("first.doc_id").alias("kept_doc_id"), "start", "length", F.col("first.start").alias("kept_start"), "text_key")
+        gone.withColumn("_opens", opens)
+        .withColumn("_stretch", F.sum("_opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "text_key", "_stretch")
+        .agg(F.min("start").alias("_start"), F.max(F.col("start") + F.col("length")).alias("_end"), F.min_by("first", "start").alias("first"))
+        .select("doc_id", F.col("first.doc_id").alias("kept_doc_id"), F.col("_start").alias("start"), (F.col("_end") - F.col("_start")).alias("length"), F.col("first.start").alias("kept_start"), "text_key")
     )
 
 
 @F.pandas_udf(StringType())
 def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Each text without the given (start, length) spans and the line breaks after them."""
+    """Each text without the given (start, length) spans; whole lines go with their line breaks."""
     out = []
     for text, cuts in zip(texts, spans):
         if text is not None and cuts is not None:
             kept, at = [], 0
             for start, length in sorted((c["start"], c["length"]) for c in cuts):
                 kept.append(text[at:start])
-                at = start + length + 1
+                at = start + length
+                if text[at : at + 1] == "\n" and text[start - 1 : start] in ("", "\n"):
+                    at += 1
             text = "".join([*kept, text[at:]])
         out.append(text)
     return pd.Series(out, dtype=object)
@@ -89,5 +148,5 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of ten words or more that an earlier document already has."""
+    """Every line of ten words or more, and every passage, that an earlier document already has."""
     return repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_key")

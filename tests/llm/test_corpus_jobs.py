@@ -133,6 +133,21 @@ def test_repeated_lines(spark):
     assert got == {1: f"{line}\n", 2: "a\nb", 3: "short line\nshort line", None: "", 4: None}
 
 
+def test_repeated_passages_inside_and_across_lines(spark):
+    rng = random.Random(4)
+    passage, signs = words(rng, 120, "abcdefghij"), "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(300))
+    wrapped = re.sub(r"((?:\S+ ){5})", r"\1\n", passage)
+    own = [words(rng, 40, "klmnopq") for _ in range(6)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", f"{own[4]}\n{wrapped}\n{own[5]}", f"天{signs}地", f"人{signs}山"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert (got[0], got[3]) == (texts[0], texts[3])
+    for i, a, b in ((1, own[2], own[3]), (2, own[4], own[5])):
+        assert got[i].startswith(a) and got[i].endswith(b)
+        assert len(got[i].split()) < 80 + 40
+    assert len(got[4]) < 60 and got[4][0] + got[4][-1] == "人山"
+
+
 def test_mixing_meets_targets(docs, rows):
     got = mixing.copies(docs, group=10).toPandas()
     assert len(got) == len(rows) and got["copies"].between(0, 3).all()
