@@ -22,8 +22,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import chain
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -46,84 +46,101 @@ ID_BITS = 20
 SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
 COUNTED = f"block long, {SUMMARY}, slots binary, times binary, pairs array<long>, n_docs array<long>"
 FRAGMENT = "document string, number long, doc_id long, good boolean, cut boolean, head_a array<long>, head_b array<long>, tail_a array<long>, tail_b array<long>, n_a long, n_b long, n_groups long, groups string, links array<long>"
-Tokens = tuple[tuple[int, int], ...]  # id and end, in bytes
+#: Tokens are numbers: the byte where a token ends, then its id in the lowest bits.
+NONE = np.empty(0, np.int64)
 
 
-@dataclass(frozen=True)
-class Fragment:
+def ids(tokens: np.ndarray) -> np.ndarray:
+    return tokens & ((1 << ID_BITS) - 1)
+
+
+def ends(tokens: np.ndarray) -> np.ndarray:
+    return tokens >> ID_BITS
+
+
+class Fragment(NamedTuple):
     """What is known of a stretch of text; the default is the empty stretch.
 
     Without a ``cut`` all tokens are in the heads.  ``groups`` lists the closed groups and
     ``links`` the id pairs linked in them, repeats included.
     """
 
-    head_a: Tokens = ()
-    head_b: Tokens = ()
+    head_a: np.ndarray = NONE
+    head_b: np.ndarray = NONE
     cut: bool = False
     n_a: int = 0
     n_b: int = 0
     n_groups: int = 0
     groups: str = ""
-    links: tuple[int, ...] = ()
-    tail_a: Tokens = ()
-    tail_b: Tokens = ()
+    links: np.ndarray = NONE
+    tail_a: np.ndarray = NONE
+    tail_b: np.ndarray = NONE
 
     def __add__(self, other: Fragment) -> Fragment:
         """This stretch with the one right after it."""
+        both = lambda x, y: np.concatenate([x, y])
         if not self.cut:
-            return replace(other, head_a=self.head_a + other.head_a, head_b=self.head_b + other.head_b)
+            return other._replace(head_a=both(self.head_a, other.head_a), head_b=both(self.head_b, other.head_b))
         if not other.cut:
-            return replace(self, tail_a=self.tail_a + other.head_a, tail_b=self.tail_b + other.head_b)
-        return joined([self, closed(self.tail_a + other.head_a, self.tail_b + other.head_b), other])
-
-
-def joined(parts: list[Fragment]) -> Fragment:
-    """Stretches between cuts in a row; only the first has a head and only the last a tail."""
-    return Fragment(
-        parts[0].head_a,
-        parts[0].head_b,
-        True,
-        sum(p.n_a for p in parts),
-        sum(p.n_b for p in parts),
-        sum(p.n_groups for p in parts),
-        ";".join(p.groups for p in parts if p.n_groups),
-        tuple(chain.from_iterable(p.links for p in parts)),
-        parts[-1].tail_a,
-        parts[-1].tail_b,
-    )
-
-
-def closed(a: Tokens, b: Tokens) -> Fragment:
-    """One group between two cuts; nothing if there are no tokens."""
-    links, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        links.append(a[i][0] << ID_BITS | b[j][0])
-        end_a, end_b = a[i][1], b[j][1]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-    listed = f"{','.join(str(t[0]) for t in a)}|{','.join(str(t[0]) for t in b)}" if a else ""
-    return Fragment(cut=True, n_a=len(a), n_b=len(b), n_groups=int(bool(a)), groups=listed, links=tuple(links))
-
-
-def fragment(a: Tokens, b: Tokens) -> Fragment:
+            return self._replace(tail_a=both(self.tail_a, other.head_a), tail_b=both(self.tail_b, other.head_b))
+        parts = [self, closed(both(self.tail_a, other.head_a), both(self.tail_b, other.head_b)), other]
+        return Fragment(
+            self.head_a,
+            self.head_b,
+            True,
+            sum(p.n_a for p in parts),
+            sum(p.n_b for p in parts),
+            sum(p.n_groups for p in parts),
+            ";".join(p.groups for p in parts if p.n_groups),
+            np.concatenate([p.links for p in parts]),
+            other.tail_a,
+            other.tail_b,
+        )
+
+
+def closed(a: np.ndarray, b: np.ndarray) -> Fragment:
+    """The groups of all tokens between two cuts."""
+    if not len(a):
+        return Fragment(cut=True)
+    ends_a, ends_b = ends(a), ends(b)
+    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    # Between two neighbouring token ends of either kind lies one overlap, so one link.
+    overlaps = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    overlaps = overlaps[np.diff(overlaps, prepend=-1) > 0]
+    links = ids(a)[np.searchsorted(ends_a, overlaps)] << ID_BITS | ids(b)[np.searchsorted(ends_b, overlaps)]
+    place = np.concatenate([2 * np.searchsorted(cuts, ends_a), 2 * np.searchsorted(cuts, ends_b) + 1])
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    # The mark after an id: 0 within a group's list, 1 between its lists, 2 after the group.
+    mark = np.where(np.diff(place, append=-1) == 0, 0, np.where(place % 2, 2, 1))
+    listed = "".join(written()[mark, ids(np.concatenate([a, b])[order])].tolist())[:-1]
+    return Fragment(cut=True, n_a=len(a), n_b=len(b), n_groups=len(cuts), groups=listed, links=links)
+
+
+@cache
+def written(most: int = 1 << 16) -> np.ndarray:
+    """Every id as text with each of the marks that can follow it."""
+    return np.array([[f"{i}{mark}" for i in range(most)] for mark in ",|;"], dtype=object)
+
+
+def fragment(a: np.ndarray, b: np.ndarray) -> Fragment:
     """The fragment of some neighbouring tokens of both tokenizers."""
-    cuts = sorted({end for _, end in a} & {end for _, end in b})
-    if not cuts:
+    cuts = np.intersect1d(ends(a), ends(b), assume_unique=True)
+    if not len(cuts):
         return Fragment(a, b)
-    upto = lambda tokens, low, high: tuple(t for t in tokens if low < t[1] <= high)
-    inner = [closed(upto(a, low, high), upto(b, low, high)) for low, high in zip(cuts, cuts[1:])]
-    edge = Fragment(upto(a, -1, cuts[0]), upto(b, -1, cuts[0]), cut=True)
-    last = Fragment(cut=True, tail_a=upto(a, cuts[-1], float("inf")), tail_b=upto(b, cuts[-1], float("inf")))
-    return joined([edge, *inner, last])
+    split = lambda tokens: np.split(tokens, np.searchsorted(ends(tokens), [cuts[0], cuts[-1]], side="right"))
+    (head_a, inner_a, tail_a), (head_b, inner_b, tail_b) = split(a), split(b)
+    return closed(inner_a, inner_b)._replace(head_a=head_a, head_b=head_b, tail_a=tail_a, tail_b=tail_b)
 
 
-class Aligner(dict):
-    """Aligned tokens of each word, kept while a worker meets the word again.
+class Aligner:
+    """Both tokenizers, with the bytes of their tokens.
 
-    A word is what stands between two places where both tokenizers start anew; it is keyed
-    without the blank before it.  A word whose tokens don't spell it has None.
+    Piece tokens of each word are kept while a worker meets the word again, up to
+    ``most_chars`` characters of words.
     """
 
-    most_words, most_chars = 150_000, 60
+    most_chars = 5_000_000
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
@@ -131,37 +148,42 @@ class Aligner(dict):
         self.a = ByteBpe(byte_file)
         self.b = b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
-        if any(re.search("[^▁]▁", p) for p in pieces) or max(len(pieces), max(self.a.tokens)) >> ID_BITS:
-            raise ValueError("the piece vocabulary has tokens that reach into the next word")
+        if any(re.search("[^▁]▁", p) for p in pieces) or max(len(pieces), max(self.a.tokens)) >= written().shape[1]:
+            raise ValueError("the vocabularies are too large or have tokens that reach into the next word")
         self.pieces = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-
-    def tokens(self, word: str, start: int = 0) -> tuple[Tokens, Tokens] | None:
-        """Tokens of both kinds with their ends, if each kind spells the word."""
-        out, whole = [], f" {word}".encode()
-        for ids, spelled in ((self.a.encode(f" {word}"), self.a.tokens), (self.b.encode(word, num_threads=1), self.pieces)):
-            parts = [spelled[i] for i in ids]
-            if b"".join(parts) != whole:
-                return None
-            ends, end = [], start
-            for part in parts:
-                end += len(part)
-                ends.append(end)
-            out.append(tuple(zip(ids, ends)))
-        return tuple(out)
-
-    def __missing__(self, word: str) -> Fragment | None:
-        tokens = self.tokens(word)
-        whole = tokens and Fragment(cut=True) + fragment(*tokens)
-        if len(word) <= self.most_chars:
-            if len(self) >= self.most_words:
-                self.clear()
-            self[word] = whole
-        return whole
+        self.sizes_a = np.zeros(max(self.a.tokens) + 1, np.int64)
+        self.sizes_a[list(self.a.tokens)] = [len(t) for t in self.a.tokens.values()]
+        self.sizes_b = np.array([len(p) for p in self.pieces], np.int64)
+        self.known, self.held = {}, 0
+
+    def piece_ids(self, text: str) -> np.ndarray | None:
+        """Ids of the pieces of a blank and ``text``; None if they don't spell it."""
+        words = text.split(" ") if " ".join(text.split()) == text.replace("\n", " ") else WORD_START.split(text)
+        if self.held > self.most_chars:
+            self.known, self.held = {}, 0
+        new = [w for w in words if w not in self.known]
+        for word, coded in zip(new, self.b.encode(new, num_threads=1)):
+            spelled = b"".join([self.pieces[i] for i in coded]) == f" {word}".encode()
+            self.known[word] = np.array(coded, "<i4").tobytes() if spelled else None
+            self.held += len(word)
+        parts = [self.known[w] for w in words]
+        return None if None in parts else np.frombuffer(b"".join(parts), "<i4").astype(np.int64)
+
+    def tokens(self, text: str, first: int = 0) -> tuple[np.ndarray, np.ndarray] | None:
+        """Tokens of both kinds for a blank and ``text``, starting at byte ``first``.
+
+        None if the pieces don't spell the text; byte-level tokens always do.
+        """
+        b = self.piece_ids(text)
+        if b is None:
+            return None
+        a = np.array(self.a.encode(f" {text}"), np.int64)
+        return (first + np.cumsum(self.sizes_a[a])) << ID_BITS | a, (first + np.cumsum(self.sizes_b[b])) << ID_BITS | b
 
     def text(self, text: str) -> Fragment | None:
-        """The whole text as groups; None if one of the tokenizers doesn't spell it."""
-        words = [self[w] for w in split_words(text)]
-        return None if None in words else joined(words)
+        """The groups of a whole text; None if one of the tokenizers doesn't spell it."""
+        tokens = self.tokens(text)
+        return tokens and closed(*tokens)
 
     def byte_range(self, text: str, first: int, low: int, high: int) -> Fragment | None:
         """The tokens that end after byte ``low`` and not after ``high``.
@@ -169,29 +191,8 @@ class Aligner(dict):
         ``text`` starts at byte ``first``, where both tokenizers start anew, and reaches
         at least to the end of the range.
         """
-        out, inner, start = Fragment(), [], first
-        for word in split_words(text):
-            end = start + 1 + len(word.encode())
-            if low <= start and end <= high:
-                inner.append(self[word])
-                if inner[-1] is None:
-                    return None
-            elif start < high and end > low:
-                tokens = self.tokens(word, start)
-                if tokens is None:
-                    return None
-                if inner:
-                    out, inner = out + joined(inner), []
-                out += fragment(*(tuple(t for t in kind if low < t[1] <= high) for kind in tokens))
-            start = end
-        return out + joined(inner) if inner else out
-
-
-def split_words(text: str) -> list[str]:
-    """The text cut where both tokenizers start anew, without the blanks there."""
-    if " ".join(text.split()) == text.replace("\n", " "):
-        return text.split(" ")
-    return WORD_START.split(text)
+        tokens = self.tokens(text, first)
+        return tokens and fragment(*(t[(low < ends(t)) & (ends(t) <= high)] for t in tokens))
 
 
 def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int, int]]:
@@ -240,7 +241,7 @@ def counted(summaries: Iterator[tuple[int | None, Fragment | None]], as_digest:
         return out
 
     for doc_id, whole in summaries:
-        links, times = np.unique(np.fromiter(whole.links if whole else (), np.int64), return_counts=True)
+        links, times = np.unique(whole.links if whole else NONE, return_counts=True)
         sizes = (whole.n_a, whole.n_b, whole.n_groups, len(whole.links)) if whole else (0, 0, 0, 0)
         groups = whole.groups if whole else ""
         if as_digest and groups:
@@ -256,19 +257,14 @@ def counted(summaries: Iterator[tuple[int | None, Fragment | None]], as_digest:
 
 
 def _row(document: str, number: int, doc_id: int | None, f: Fragment | None) -> tuple:
-    coded = lambda tokens: [end << ID_BITS | i for i, end in tokens]
-    f, good = f or Fragment(), f is not None
-    heads = map(coded, (f.head_a, f.head_b, f.tail_a, f.tail_b))
-    return document, number, doc_id, good, f.cut, *heads, f.n_a, f.n_b, f.n_groups, f.groups, list(f.links)
+    good, f = f is not None, f or Fragment()
+    return document, number, doc_id, good, f.cut, f.head_a, f.head_b, f.tail_a, f.tail_b, f.n_a, f.n_b, f.n_groups, f.groups, f.links
 
 
 def _fragment(row) -> Fragment | None:
-    plain = lambda codes: tuple((int(c) & (1 << ID_BITS) - 1, int(c) >> ID_BITS) for c in codes)
     if not row.good:
         return None
-    return Fragment(
-        plain(row.head_a), plain(row.head_b), row.cut, row.n_a, row.n_b, row.n_groups, row.groups, tuple(map(int, row.links)), plain(row.tail_a), plain(row.tail_b)
-    )
+    return Fragment(row.head_a, row.head_b, row.cut, row.n_a, row.n_b, row.n_groups, row.groups, row.links, row.tail_a, row.tail_b)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -295,7 +291,7 @@ def long_documents(docs: DataFrame, files: tuple[str, str], range_chars: int) ->
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         parts = [_fragment(r) for r in group.sort_values("number").itertuples()]
-        whole = None if None in parts else sum(parts, Fragment())
+        whole = None if any(p is None for p in parts) else sum(parts, Fragment())
         first = group.iloc[0]
         return _frame([_row(first["document"], int(group["number"].min()) // FAN_IN, None if pd.isna(first["doc_id"]) else int(first["doc_id"]), whole)])
 

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from sparklocale.llm import token_alignment
@@ -97,16 +98,19 @@ def test_digest_and_blocks_of_few_links(spark, rows, tokens, monkeypatch):
 
 def test_fragments_join_in_any_order(tokens):
     rng = random.Random(1)
-    a, b = tokens("unfolding Straße's 日本 foldings 😀 and more ofthesame wordswithoutblanks 123456")
-    size = a[-1][2]
+    spans = tokens("unfolding Straße's 日本 foldings 😀 and more ofthesame wordswithoutblanks 123456")
+    size = spans[0][-1][2]
+    a, b = (np.array([e << token_alignment.ID_BITS | i for i, _, e in kind]) for kind in spans)
+    plain = lambda f: [x.tolist() if isinstance(x, np.ndarray) else x for x in f]
     for _ in range(200):
         edges = [-1, *sorted(rng.sample(range(size), rng.randint(1, 12))), size]
-        parts = [fragment(*(tuple((i, e) for i, _, e in kind if low < e <= high) for kind in (a, b))) for low, high in zip(edges, edges[1:])]
+        within = lambda kind, low, high: kind[(low < token_alignment.ends(kind)) & (token_alignment.ends(kind) <= high)]
+        parts = [fragment(within(a, *edge), within(b, *edge)) for edge in zip(edges, edges[1:])]
         straight = sum(parts, Fragment())
         while len(parts) > 1:
             i = rng.randrange(len(parts) - 1)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        assert parts[0] == straight == fragment(*(tuple((i, e) for i, _, e in kind) for kind in (a, b)))
+        assert plain(parts[0]) == plain(straight) == plain(fragment(a, b))
 
 
 def test_ranges_cover_every_byte_once():
