@@ -192,14 +192,21 @@ def _expected_steps(chain: ToxicChain, emissions: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> ToxicChain:
-    """A chain from documents with ``text`` and ``toxic`` (0 or 1); about as many of each
-    kind as asked for are read."""
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", "toxic")
+def draw(labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> DataFrame:
+    """Labels (``doc_id``, ``toxic``) of about as many documents of each kind as asked for.
+
+    The choice depends on the ids alone, so no text is read for it and reruns agree.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = lambda kind, most: min(1.0, most / max(1, sizes.get(kind, 0)))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    sample = known.where(drawn < F.when(F.col("toxic") == 1, share(1, toxic_sample)).otherwise(share(0, clean_sample))).toPandas()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    return known.where(drawn < F.when(F.col("toxic") == 1, share(1, toxic_sample)).otherwise(share(0, clean_sample)))
+
+
+def fit(labelled: DataFrame) -> ToxicChain:
+    """A chain from documents with ``text`` and ``toxic`` (0 or 1), a sample as ``draw`` gives."""
+    sample = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", "toxic").toPandas()
     words = sample["text"].str.lower().map(_LETTERS.findall)
     return train(words[sample["toxic"] == 1].tolist(), words[sample["toxic"] == 0].tolist())
 
@@ -227,8 +234,8 @@ def score_documents(docs: DataFrame, chain: ToxicChain) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The toxicity of every document, learned from the labels of two thirds of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     apart = held_out(3, 1)
-    chain = fit(docs.where(~apart).select("doc_id", "text").join(labels, "doc_id"))
+    sample = draw(spark.read.parquet(f"{data_dir}/labels.parquet").where(~apart))  # its size is bounded
+    chain = fit(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_documents(docs, chain).select("doc_id", apart.alias("held_out"), "score", predicted, "spans")
