@@ -5,9 +5,9 @@ into sequences by local search.  A start by best fit is improved by moving one d
 or exchanging one or two for one, between sequences that aren't full, always so that the
 sum of squared fills grows.  That drains the emptiest sequences until they disappear.
 
-Pieces are packed in blocks of a fixed size, as even as Spark can deal them, so memory
-doesn't grow with the corpus; a block of ten thousand pieces wastes at most about
-one sequence more than packing everything at once.
+Pieces are packed in blocks of a fixed size where they are read, so memory doesn't grow with
+the corpus; a block of ten thousand pieces wastes at most about one sequence more than
+packing everything at once.
 """
 
 from __future__ import annotations
@@ -23,17 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklocale.llm.byte_bpe import ByteBpe
 from sparklocale.llm.text import in_chunks
-from sparklocale.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
 BLOCK = 10_000
 
-#: How byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class PieceIds(dict):
     """Token ids, as little-endian 32-bit bytes, of the parts into which byte-level BPE
@@ -45,31 +42,23 @@ class PieceIds(dict):
     Texts with any other white space are tokenised whole, and texts that spell out an added
     token, such as an end mark, by ``tokenizers`` itself.
 
-    The vocabulary is read with ``tokenizers``.  In such a vocabulary an entry's id is
-    also its merge rank, so ``tiktoken`` finds the same ids several times faster.
+    Words are kept up to ``most_chars`` characters in all.
     """
 
-    limit = 1_000_000
+    most_chars = 10_000_000
 
     def __init__(self, tokenizer_file: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
-        # Byte-level vocabularies write printable bytes as themselves and the others as
-        # the characters from 256 on.
-        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        self.loaded = loaded = Tokenizer.from_file(tokenizer_file)
-        self.added = {t.content for t in loaded.get_added_tokens_decoder().values()}
-        ranks = {bytes(byte_of[c] for c in t): i for t, i in loaded.get_vocab().items() if t not in self.added}
-        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer = ByteBpe(tokenizer_file)
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(text), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
+        self.held += len(word)
+        if self.held > self.most_chars:
             self.clear()
+            self.held = len(word)
         ids = self[word] = self.encode(word if word[:1] == "\n" else f" {word}")
         return ids
 
@@ -77,8 +66,8 @@ class PieceIds(dict):
         """The ids of a text; null counts as empty."""
         if not text:
             return b""
-        if any(token in text for token in self.added):
-            return np.array(self.loaded.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if any(token in text for token in self.tokenizer.added):
+            return np.array(self.tokenizer.loaded.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if " ".join(text.split()) != text.replace("\n", " "):
             return self.encode(text)  # some gap is more than one blank or line break
         words = text.replace("\n", " \n").split(" ")
@@ -93,27 +82,31 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCU
     has its document's ``doc_id``, its number, the tokens before it, its length and a
     CRC-32 of its ids; ``keep_ids`` adds the ids themselves.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = PieceIds(tokenizer_file)
-        for batch in batches:
-            texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
-            for a, b in in_chunks(texts):
-                rows = []
-                for name, text in zip(names[a:b], texts[a:b]):
-                    ids = ids_of.of(text) + end
-                    n = len(ids) // 4
-                    first = n % most or most
-                    for piece, stop in enumerate(range(first, n + 1, most)):
-                        start = max(0, stop - most) if piece else 0
-                        part = ids[4 * start : 4 * stop]
-                        rows.append((name, piece, start, stop - start, zlib.crc32(part)) + ((np.frombuffer(part, "<u4").astype("i4"),) if keep_ids else ()))
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
-                out["doc_id"] = out["doc_id"].astype("Int64")
-                yield out
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES + ", ids array<int>" * keep_ids)
+    return _read(docs).mapInPandas(lambda batches: cut(batches, tokenizer_file, end_id, most, keep_ids), PIECES + ", ids array<int>" * keep_ids)
+
+
+def _read(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def cut(batches: Iterator[pd.DataFrame], tokenizer_file: str, end_id: int, most: int, keep_ids: bool) -> Iterator[pd.DataFrame]:
+    """Pieces of the documents of a task, about two million characters at a time."""
+    ids_of, end = PieceIds(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
+    for batch in batches:
+        texts, names = batch["text"].tolist(), batch["doc_id"].tolist()
+        for a, b in in_chunks(texts):
+            rows = []
+            for name, text in zip(names[a:b], texts[a:b]):
+                ids = ids_of.of(text) + end
+                n = len(ids) // 4
+                first = n % most or most
+                for piece, stop in enumerate(range(first, n + 1, most)):
+                    start = max(0, stop - most) if piece else 0
+                    part = ids[4 * start : 4 * stop]
+                    rows.append((name, piece, start, stop - start, zlib.crc32(part)) + ((np.frombuffer(part, "<u4").astype("i4"),) if keep_ids else ()))
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
+            out["doc_id"] = out["doc_id"].astype("Int64")
+            yield out
 
 
 def _largest(mask: int, most: int) -> int:
@@ -230,52 +223,50 @@ def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[l
     return [b for b in bins if b]
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE, block: int = BLOCK) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, each sequence filled from 0 without gaps.
+def place(pieces: Iterator[pd.DataFrame], size: int = SEQUENCE, block: int = BLOCK) -> Iterator[pd.DataFrame]:
+    """The pieces of a task with ``sequence_id`` and ``offset``, each sequence filled from 0
+    without gaps.
 
-    ``pieces`` has a ``length`` of 1 to ``size`` and must be a stored table, because it is
-    counted first.  Sequence ids are unique, not dense.
+    A task holds ``block`` to twice as many pieces at a time and packs its last ones
+    together with the block before them.  Sequence ids are unique, not dense.
     """
-    tasks = max(1, -(-pieces.count() // (10 * block)))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prefix, used, held, rows = TaskContext.get().partitionId() << 40, 0, [], 0
-
-        def packed() -> pd.DataFrame:
-            nonlocal used
-            all_rows = pd.concat(held, ignore_index=True)
-            lengths = all_rows["length"].tolist()
-            bins = local_search(best_fit(lengths, size), lengths, size)
-            sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-            for b in bins:
-                at = 0
-                for i in b:
-                    sequence[i], offset[i] = prefix + used, at
-                    at += lengths[i]
-                used += 1
-            return all_rows.assign(sequence_id=sequence, offset=offset)
-
-        for batch in batches:
-            held.append(batch)
-            rows += len(batch)
-            if rows >= block:
-                yield packed()
-                held, rows = [], 0
-        if rows:
-            yield packed()
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInPandas(place, f"{schema}, sequence_id long, offset long")
-
-
-def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece with its token ids and its place in a
-    sequence.
-
-    Null texts count as empty, and an empty document is its end token alone; repeated
-    rows are packed as often as they occur.
+    used, held, rows = TaskContext.get().partitionId() << 40, [], 0
+
+    def packed(together: pd.DataFrame) -> pd.DataFrame:
+        nonlocal used
+        lengths = together["length"].tolist()
+        sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        for used, b in enumerate(local_search(best_fit(lengths, size), lengths, size), used + 1):
+            at = 0
+            for i in b:
+                sequence[i], offset[i] = used, at
+                at += lengths[i]
+        return together.assign(sequence_id=sequence, offset=offset)
+
+    for batch in pieces:
+        held.append(batch)
+        rows += len(batch)
+        while rows >= 2 * block:
+            together = pd.concat(held, ignore_index=True)
+            yield packed(together.iloc[:block].reset_index(drop=True))
+            held, rows = [together.iloc[block:]], rows - block
+    if rows:
+        yield packed(pd.concat(held, ignore_index=True))
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE, keep_ids: bool = True) -> DataFrame:
+    """Tokenise and pack ``docs``: one row per piece with its place in a sequence and, unless
+    ``keep_ids`` is off, its token ids.
+
+    Every task packs the documents it reads, so nothing is shuffled or stored; it leaves at
+    most about one sequence unfilled.  Null texts count as empty, and an empty document is
+    its end token alone; repeated rows are packed as often as they occur.
     """
-    return pack(materialize(token_pieces(docs, tokenizer_file, most=size, keep_ids=True)), size)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return place(cut(batches, tokenizer_file, END_OF_DOCUMENT, size, keep_ids), size)
+
+    return _read(docs).mapInPandas(run, PIECES + ", ids array<int>" * keep_ids + ", sequence_id long, offset long")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -285,4 +276,4 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file).drop("ids")
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file, keep_ids=False)

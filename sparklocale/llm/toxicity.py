@@ -122,8 +122,8 @@ def markers(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
 
 
 def train(toxic: list[list[str]], clean: list[list[str]], rounds: int = 150, window: int = 11) -> ToxicChain:
-    """Fit a chain to the words of toxic and of clean documents, in windows around their
-    first few markers."""
+    """Fit a chain to the words of toxic and of clean documents, in windows around all
+    their markers."""
     chain = ToxicChain()
     marks = markers([{f for w in set(d) for f in features(w)} for d in toxic], [{f for w in set(d) for f in features(w)} for d in clean])
     if not marks:
@@ -134,7 +134,7 @@ def train(toxic: list[list[str]], clean: list[list[str]], rounds: int = 150, win
     for docs, label in ((toxic, 1), (clean, 0)):
         for words in docs:
             hits = [[names[f] for f in features(w) if f in names] for w in words]
-            at = [i for i, h in enumerate(hits) if h][:4] or [len(words) // 2]
+            at = [i for i, h in enumerate(hits) if h] or [len(words) // 2]
             for i in at:
                 near = [hits[j] if 0 <= j < len(hits) else [] for j in range(i - window // 2, i + window // 2 + 1)]
                 ids.append([(h + [0] * width)[:width] for h in near])
@@ -207,7 +207,7 @@ def draw(labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int
 def fit(labelled: DataFrame) -> ToxicChain:
     """A chain from documents with ``text`` and ``toxic`` (0 or 1), a sample as ``draw`` gives."""
     sample = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", "toxic").toPandas()
-    words = sample["text"].str.lower().map(_LETTERS.findall)
+    words = sample["text"].map(lambda t: [w.lower() for w in _LETTERS.findall(t)])
     return train(words[sample["toxic"] == 1].tolist(), words[sample["toxic"] == 0].tolist())
 
 
@@ -221,9 +221,9 @@ def score_documents(docs: DataFrame, chain: ToxicChain) -> DataFrame:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in in_chunks(texts):
-                words = [_LETTERS.findall(t.lower()) if t else [] for t in texts[a:b]]
+                words = [_LETTERS.findall(t) if t else [] for t in texts[a:b]]
                 codes, distinct = pd.factorize(np.array([w for part in words for w in part], dtype=object))
-                emissions = np.array([chain.emission(w) for w in distinct] or [0.0])[codes]
+                emissions = np.array([chain.emission(w.lower()) for w in distinct] or [0.0])[codes]
                 tagged = [chain.tag(t, e) for t, e in zip(texts[a:b], np.split(emissions, np.cumsum([len(w) for w in words])[:-1]))]
                 spans = [[{"start": s, "length": n, "probability": p} for s, n, p in found] for _, found in tagged]
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64"), "score": chain.probability([e for e, _ in tagged]), "spans": pd.Series(spans, index=batch.index[a:b], dtype=object)})

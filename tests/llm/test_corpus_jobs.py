@@ -221,6 +221,14 @@ def test_languages_and_toxic_words(spark):
     assert [s["length"] for s in scored[0]["spans"]] == [len("nastyword")]
 
 
+def test_toxic_spans_count_words_of_the_text_as_written():
+    """Lower-casing may cut a word in two, which must not move the span."""
+    chain = toxicity.ToxicChain({"nastyword": 20.0}, step=toxicity.np.array([[0.0, -1.0], [-1.0, 0.0]]))
+    text = "İzmir İstanbul nastyword end of it"
+    emissions = toxicity.np.array([chain.emission(w.lower()) for w in toxicity._LETTERS.findall(text)])
+    assert [(text[s : s + n]) for s, n, _ in chain.tag(text, emissions)[1]] == ["nastyword"]
+
+
 def test_nearest_vectors_with_ties(spark):
     rng = random.Random(1)
     vectors = {i: [rng.choice([-0.5, 0.0, 0.25, 0.5]) for _ in range(40)] for i in range(300)}
