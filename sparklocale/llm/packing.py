@@ -32,35 +32,15 @@ END_OF_DOCUMENT = 2
 BLOCK = 10_000
 
 
-class PieceIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of the parts into which byte-level BPE
-    splits a text before merging anything.
+class PieceIds:
+    """Token ids of whole texts, as little-endian 32-bit bytes.
 
-    The tokenizer never merges across the start of a word, so a text's ids are those of
-    its words in a row, and each distinct word is tokenised once.  Words are keyed with
-    what stands before them: ``"\\nword"`` after a line break, ``"word"`` after a blank.
-    Texts with any other white space are tokenised whole, and texts that spell out an added
-    token, such as an end mark, by ``tokenizers`` itself.
-
-    Words are kept up to ``most_chars`` characters in all.
+    Texts that spell out an added token, such as an end mark, are left to ``tokenizers``,
+    which gives it the token's own id.
     """
 
-    most_chars = 10_000_000
-
     def __init__(self, tokenizer_file: str):
         self.tokenizer = ByteBpe(tokenizer_file)
-        self.held = 0
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text), dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        self.held += len(word)
-        if self.held > self.most_chars:
-            self.clear()
-            self.held = len(word)
-        ids = self[word] = self.encode(word if word[:1] == "\n" else f" {word}")
-        return ids
 
     def of(self, text: str | None) -> bytes:
         """The ids of a text; null counts as empty."""
@@ -68,11 +48,7 @@ class PieceIds(dict):
             return b""
         if any(token in text for token in self.tokenizer.added):
             return np.array(self.tokenizer.loaded.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if " ".join(text.split()) != text.replace("\n", " "):
-            return self.encode(text)  # some gap is more than one blank or line break
-        words = text.replace("\n", " \n").split(" ")
-        first = self.encode(words[0])
-        return first + b"".join(map(self.__getitem__, words[1:]))
+        return np.array(self.tokenizer.encode(text), dtype="<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, most: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:
