@@ -347,7 +347,7 @@ def _leaf_rules(leaf):
     return rules
 
 
-def _violations(t: ResourceType, upd: DataFrame, dropped: DataFrame) -> DataFrame | None:
+def rule_violations(t: ResourceType, upd: DataFrame, dropped: DataFrame) -> DataFrame | None:
     """Required and length failures of the values an item leaves in its update."""
     entries = []
     for fld in t.translatable_fields:
@@ -406,7 +406,7 @@ def run_import(p: Prepared, seed_containers: str = "always") -> Outcome:
     # the rule violations are small, so each is computed once and written.
     collided = materialize(collisions(p, ups))
     dropped = collided.select(*im.ITEM_KEYS, "field")
-    viol = materialize(union_all([v for v in (_violations(t, ups[t.name], dropped) for t in p.types) if v is not None]))
+    viol = materialize(union_all([v for v in (rule_violations(t, ups[t.name], dropped) for t in p.types) if v is not None]))
     rows = union_all([im.field_updates(t, ups[t.name]) for t in p.types])
     kept = rows.join(dropped, [*im.ITEM_KEYS, "field"], "left_anti")
     sent = im.sent_fields(p.valid, p.spec).where("accepted")
