@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ..functions.json_text import parse_json
 from ..functions.trees import overlay_json
 from ..sources.documents import Layout, documents, latest_rows
 from ..spec import DEFAULT_LOCALE, Field, ResourceType, Spec, SpecError
@@ -68,7 +69,7 @@ def read_items(raw: DataFrame) -> DataFrame:
     Each body is parsed once, in its own projection, and every member is read from that
     parsed value; the data object is converted to a map once as well.
     """
-    parsed = raw.select("batch_id", "item_index", "received_at", F.try_parse_json("body").alias("_v"))
+    parsed = raw.select("batch_id", "item_index", "received_at", parse_json("body").alias("_v"))
     is_object = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
     members = parsed.select(
         "batch_id",
@@ -92,7 +93,7 @@ def read_items(raw: DataFrame) -> DataFrame:
         F.col("is_object") & (src.isNull() | (_kind(src) == F.lit("VOID"))), F.lit(DEFAULT_LOCALE)
     )
     data = F.col("_data")
-    inner = F.try_parse_json(F.when(_kind(data) == F.lit("STRING"), F.variant_get(data, "$", "string")))
+    inner = parse_json(F.when(_kind(data) == F.lit("STRING"), F.variant_get(data, "$", "string")))
     data_obj = F.when(_kind(data).startswith("OBJECT"), data).when(_kind(inner).startswith("OBJECT"), inner)
     typed = members.select(
         "batch_id",
@@ -205,7 +206,7 @@ def pointer_entries(sent: Column) -> Column:
     """A container's pointer map as ``map<string,string>``: string entries of an object or
     of JSON text of an object.  Null when the value is neither."""
     kind = _kind(sent)
-    inner = F.try_parse_json(F.when(kind == F.lit("STRING"), F.variant_get(sent, "$", "string")))
+    inner = parse_json(F.when(kind == F.lit("STRING"), F.variant_get(sent, "$", "string")))
     obj = F.when(kind.startswith("OBJECT"), sent).when(_kind(inner).startswith("OBJECT"), inner)
     entries = F.from_json(F.to_json(obj), "map<string,variant>")
     strings = F.map_filter(entries, lambda k, v: _kind(v) == F.lit("STRING"))
@@ -385,7 +386,7 @@ def field_updates(rtype: ResourceType, updated: DataFrame) -> DataFrame:
             same = new_text.eqNullSafe(prev_text)
         elif fld.is_tree:
             new_text, prev_text = new, prev
-            same = F.to_json(F.try_parse_json(new)).eqNullSafe(F.to_json(F.try_parse_json(prev)))
+            same = F.to_json(parse_json(new)).eqNullSafe(F.to_json(parse_json(prev)))
         else:
             new_text = F.to_json(new, {"ignoreNullFields": "false"})
             prev_text = F.to_json(prev, {"ignoreNullFields": "false"})

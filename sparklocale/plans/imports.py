@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ..functions.json_text import parse_json
 from ..functions.trees import ATOMS, deflate_json, overlay_json, tree_atoms
 from ..operators import imports as im
 from ..operators.export import exposed_with_tables, union_all
@@ -216,7 +217,7 @@ def overlay_whole_json(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = im.pointer_entries(F.try_element_at("data", F.lit(fld.name)))
     rows = items.withColumn("_e", entries).where((F.size(F.map_keys("_e")) == 1) & F.map_contains_key("_e", F.lit("")))
     text = F.try_element_at("_e", F.lit(""))
-    parsed = F.try_parse_json(text)
+    parsed = parse_json(text)
     new = F.when(parsed.isNotNull(), F.to_json(parsed)).otherwise(F.to_json(F.array(text)).substr(F.lit(2), F.length(F.to_json(F.array(text))) - 2))
     return rows.select(*im.ITEM_KEYS, new.alias("new_specs"))
 
@@ -578,7 +579,7 @@ def deflate_references(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout(data_dir)
     raw = read_table(spark, layout, "posts")
     keys = [F.col("post_id"), F.col("locale"), F.col("updated_at")]
-    upload = raw.where(F.col("hero_image").isNotNull()).select(
+    upload = raw.where(F.col("hero_image.id").isNotNull()).select(
         *keys, F.lit("/hero_image").alias("pointer"), F.col("hero_image.id").cast("long").alias("ref_id")
     )
     inner = raw.where(F.col("content").isNotNull()).select(*keys, F.inline(F.coalesce(deflate_json(F.col("content"))["refs"], F.array().cast("array<struct<pointer:string,ref_id:string>>"))))
