@@ -15,12 +15,14 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sparklocale.llm.tables import stored, unused_names
 from sparklocale.llm.text import in_chunks
 
 MIN_WORDS = 10
@@ -29,6 +31,7 @@ MIN_CHARS = 80
 #: One word in so many ends a piece.
 PIECE_WORDS = 6
 #: Words; of scripts written without blanks, single characters.
+_SIGNS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 _WORDS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]|[^\s\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]+")
 
 
@@ -44,24 +47,35 @@ class PieceEnds(dict):
         return ends
 
 
-def passages(text: str, ends: PieceEnds) -> Iterator[tuple[int, int, bytes]]:
-    """Start, length and digest of the shortest run of pieces from each piece on that has
-    ``MIN_CHARS`` characters."""
+def word_places(text: str) -> tuple[str, np.ndarray, np.ndarray, list[str]]:
+    """The words of a text in lower case, joined by blanks, with each word's start in the text,
+    its length there, and the words themselves."""
+    lower = text.lower()
+    if len(lower) == len(text) and not _SIGNS.search(text):
+        words = lower.split()
+        joined = " ".join(words)
+        if joined == lower.replace("\n", " "):  # so words stand where they stood
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            return joined, np.cumsum(sizes + 1) - sizes - 1, sizes, words
     found = list(_WORDS.finditer(text))
     words = [m.group().lower() for m in found]
-    marks = sorted({0, len(words), *(i + 1 for i, w in enumerate(words) if ends[w])})
-    size = [0]
-    for w in words:
-        size.append(size[-1] + len(w) + 1)
-    last = 0
-    for a in marks:
-        while last < len(marks) and size[marks[last]] - size[a] <= MIN_CHARS:
-            last += 1
-        if last == len(marks):
-            return
-        b = marks[last]
-        start = found[a].start()
-        yield start, found[b - 1].end() - start, xxhash.xxh3_128_digest(" ".join(words[a:b]).encode())
+    places = np.array([m.span() for m in found], np.int64).reshape(-1, 2)
+    return " ".join(words), places[:, 0], places[:, 1] - places[:, 0], words
+
+
+def passages(text: str, ends: PieceEnds) -> tuple[list[int], list[int], list[bytes]]:
+    """Starts, lengths and digests of the shortest run of pieces from each piece on that has
+    ``MIN_CHARS`` characters."""
+    joined, starts, sizes, words = word_places(text)
+    n = len(words)
+    marks = np.flatnonzero(np.fromiter(map(ends.__getitem__, words), bool, n)) + 1
+    marks = np.unique(np.concatenate([[0], marks, [n]]))
+    at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, n) + 1)])[marks]
+    last = np.searchsorted(at, at + MIN_CHARS, side="right")
+    first = np.flatnonzero(last < len(marks))
+    a, b = marks[first], marks[last[first]]
+    digests = [xxhash.xxh3_128_digest(joined[x:y].encode()) for x, y in zip(at[first].tolist(), (at[last[first]] - 1).tolist())]
+    return starts[a].tolist(), (starts[b - 1] + sizes[b - 1] - starts[a]).tolist(), digests
 
 
 def line_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -70,27 +84,46 @@ def line_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Normalising lower-cases a line and makes white space single blanks.  ``start`` and
     ``length`` count characters of the text as it is.  Shorter lines are headings, list
     marks and the like, which repeat without being copies.  ``text_key`` tells apart the
-    texts of rows that share a ``doc_id``.
+    texts of rows that share a ``doc_id``.  ``digest`` and ``check`` are 96 bits of one hash.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = PieceEnds()
         for whole_batch in batches:
             for a, b in in_chunks(whole_batch["text"].tolist()):
-                batch, rows = whole_batch.iloc[a:b], []
-                for name, key, text in zip(batch["doc_id"].tolist(), batch["text_key"].tolist(), batch["text"].tolist()):
-                    rows += [(name, key, at, n, digest, False) for at, n, digest in passages(text or "", ends)]
-                    start = 0
+                batch, starts, lengths, digests, passage_counts, line_counts = whole_batch.iloc[a:b], [], [], [], [], []
+                for text in batch["text"].tolist():
+                    found = passages(text or "", ends)
+                    for every, own in zip((starts, lengths, digests), found):
+                        every += own
+                    passage_counts.append(len(found[0]))
+                    start = n = 0
                     for line in (text or "").split("\n"):
-                        words = line.lower().split()
+                        words = line.lower().split() if len(line) >= 2 * min_words - 1 else ()
                         if len(words) >= min_words:
-                            rows.append((name, key, start, len(line), xxhash.xxh3_128_digest(" ".join(words).encode()), True))
+                            starts.append(start)
+                            lengths.append(len(line))
+                            digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
+                            n += 1
                         start += len(line) + 1
-                out = pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "length", "digest", "is_line"])
-                yield out.astype({"doc_id": "Int64"})
-
-    whole = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
-    return whole.mapInPandas(split, "doc_id long, text_key long, start long, length long, digest binary, is_line boolean")
+                    line_counts.append(n)
+                counts = np.array([passage_counts, line_counts]).T
+                hashes = np.frombuffer(b"".join(digests), [("digest", "<i8"), ("check", "<i4"), ("rest", "<i4")])
+                rows = np.repeat(np.arange(len(batch)), counts.sum(axis=1))
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"].astype("Int64").array.take(rows),
+                        "text_key": batch["text_key"].to_numpy()[rows],
+                        "start": starts,
+                        "length": lengths,
+                        "digest": hashes["digest"],
+                        "check": hashes["check"],
+                        "is_line": np.repeat(np.tile([False, True], len(batch)), counts.ravel()),
+                    }
+                )
+
+    whole = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), F.col("text").cast("string"))
+    return whole.mapInPandas(split, "doc_id long, text_key int, start int, length int, digest long, check int, is_line boolean")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -100,11 +133,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Rows without a ``doc_id`` rank last.  Rows that repeat a ``doc_id`` and its text are
     one document, so they never remove each other's lines.
     """
-    units = line_units(docs, min_words)
+    units = stored(line_units(docs, min_words))  # texts are cut once, and read from here twice
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start", "text_key")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     earlier = F.col("first.doc_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("first.doc_id") < F.col("doc_id")))
-    gone = units.join(first, "digest").where(F.when(F.col("is_line"), ~place.eqNullSafe(F.col("first"))).otherwise(earlier))
+    gone = units.join(first, ["digest", "check"]).where(F.when(F.col("is_line"), ~place.eqNullSafe(F.col("first"))).otherwise(earlier))
     # Stretches that overlap become one.
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("length"))
     reached = F.max(F.col("start") + F.col("length")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,7 +147,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .withColumn("_stretch", F.sum("_opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "text_key", "_stretch")
         .agg(F.min("start").alias("_start"), F.max(F.col("start") + F.col("length")).alias("_end"), F.min_by("first", "start").alias("first"))
-        .select("doc_id", F.col("first.doc_id").alias("kept_doc_id"), F.col("_start").alias("start"), (F.col("_end") - F.col("_start")).alias("length"), F.col("first.start").alias("kept_start"), "text_key")
+        .select(
+            "doc_id",
+            F.col("first.doc_id").alias("kept_doc_id"),
+            F.col("_start").cast("long").alias("start"),
+            (F.col("_end") - F.col("_start")).cast("long").alias("length"),
+            F.col("first.start").cast("long").alias("kept_start"),
+            "text_key",
+        )
     )
 
 
@@ -137,14 +177,15 @@ def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with those lines cut out of ``text``; every row and column stays."""
+    own_id, own_key, spans = unused_names(docs, "id", "key", "cuts")
     cuts = (
         repeated_lines(docs, min_words)
         .distinct()
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.collect_list(F.struct("start", "length")).alias("_cuts"))
+        .groupBy(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key))
+        .agg(F.collect_list(F.struct("start", "length")).alias(spans))
     )
-    same = F.col("_id").eqNullSafe(F.col("doc_id").cast("long")) & (F.col("_key") == F.xxhash64("text"))
-    return docs.join(cuts, same, "left").withColumn("text", without_spans("text", "_cuts")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    same = F.col(own_id).eqNullSafe(F.col("doc_id").cast("long")) & (F.col(own_key) == F.hash("text"))
+    return docs.join(cuts, same, "left").withColumn("text", without_spans("text", spans)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

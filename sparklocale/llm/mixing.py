@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparklocale.llm.tables import unused_names
 from sparklocale.llm.text import word_array
 from sparklocale.session import materialize
 
@@ -133,10 +134,11 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     Rows with the same ``doc_id`` and text are taken together as often as all of them are.
     """
-    taken = copies(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sum("copies").alias("_copies")).where("_copies > 0")
-    keyed = docs.withColumns({"_doc_id": F.col("doc_id").cast("long"), "_text_key": F.xxhash64("text")}).dropDuplicates(["_doc_id", "_text_key"])
-    same = F.col("_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
-    repeated = keyed.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    own_id, own_key, n, copy, doc_id, text_key = unused_names(docs, "id", "key", "copies", "copy", "doc_id", "text_key")
+    taken = copies(docs, **options).groupBy(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key)).agg(F.sum("copies").alias(n)).where(F.col(n) > 0)
+    keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), text_key: F.xxhash64("text")}).dropDuplicates([doc_id, text_key])
+    same = F.col(own_id).eqNullSafe(F.col(doc_id)) & (F.col(own_key) == F.col(text_key))
+    repeated = keyed.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(n))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

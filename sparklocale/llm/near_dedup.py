@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklocale.llm.components import components
-from sparklocale.llm.tables import stored
+from sparklocale.llm.tables import stored, unused_names
 from sparklocale.llm.text import WordHashes, lower_words, mix, windows
 
 COORDINATES = 32
@@ -208,9 +208,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def keep_one_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group, all columns kept; the smallest ``doc_id``
     stays.  Of rows that share a ``doc_id`` one stays; rows without one all do."""
-    keep = near_duplicates(docs, **options).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_id")).distinct()
+    (own_id,) = unused_names(docs, "id")
+    keep = near_duplicates(docs, **options).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias(own_id)).distinct()
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    named = docs.withColumn("_id", F.col("doc_id").cast("long")).join(keep, "_id").dropDuplicates(["_id"]).select(*columns)
+    named = docs.withColumn(own_id, F.col("doc_id").cast("long")).join(keep, own_id).dropDuplicates([own_id]).select(*columns)
     return named.unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklocale.llm.tables import unused_names
 from sparklocale.llm.text import word_array
 from sparklocale.session import materialize
 
@@ -199,8 +200,9 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns; rows are matched by id and text."""
-    good = judge(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(good, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.xxhash64("text")), "left_semi")
+    own_id, own_key = unused_names(docs, "id", "key")
+    good = judge(docs).where("kept").select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key)).distinct()
+    return docs.join(good, F.col(own_id).eqNullSafe(F.col("doc_id")) & (F.col(own_key) == F.xxhash64("text")), "left_semi")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

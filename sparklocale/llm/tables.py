@@ -17,3 +17,11 @@ def stored(df: DataFrame) -> DataFrame:
     folder = fresh_dir(df.sparkSession, "table")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores before them as ``df`` has no column of that name."""
+    taken, prefix = {c.lower() for c in df.columns}, "_"
+    while any(f"{prefix}{n}".lower() in taken for n in names):
+        prefix += "_"
+    return [prefix + n for n in names]

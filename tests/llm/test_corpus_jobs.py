@@ -254,3 +254,16 @@ def test_empty_tables(empty):
     assert language_id.predict(empty, language_id.fit(empty)).count() == 0
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert packing.pack_documents(empty, file).count() == 0
+
+
+def test_columns_of_any_name_survive(spark):
+    """Jobs that return whole documents leave columns alone that are named like their own."""
+    rng = random.Random(9)
+    names = ["_id", "_key", "_cuts", "_copies", "__id", "node", "_DOC_ID"]
+    texts = ["the and of to " * 3 + words(rng, 80) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "s", *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)], f"doc_id long, text string, source string, {', '.join(f'`{n}` string' for n in names)}")
+    for job in (quality_rules.keep_good, near_dedup.keep_one_each, line_dedup.drop_repeated_lines, mixing.mix):
+        got = job(docs)
+        assert got.columns == docs.columns
+        rows = {tuple(r) for r in got.collect()}
+        assert rows and rows <= {tuple(r) for r in docs.collect()}, job
