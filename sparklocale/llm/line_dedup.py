@@ -1,6 +1,6 @@
 """Removal of lines and passages that an earlier document already has.
 
-Lines are normalised and grouped over the whole corpus by a 128-bit digest.  The
+Lines are normalised and grouped over the whole corpus by a 64-bit digest.  The
 occurrence with the smallest ``doc_id``, then the smallest offset, stays; all others go.
 Passages inside lines or across line breaks are found by pieces whose ends depend only on
 the words there, so copies are cut alike wherever they stand; up to a piece at either end
@@ -63,7 +63,7 @@ def word_places(text: str) -> tuple[str, np.ndarray, np.ndarray, list[str]]:
     return " ".join(words), places[:, 0], places[:, 1] - places[:, 0], words
 
 
-def passages(text: str, ends: PieceEnds) -> tuple[list[int], list[int], list[bytes]]:
+def passages(text: str, ends: PieceEnds) -> tuple[list[int], list[int], list[int]]:
     """Starts, lengths and digests of the shortest run of pieces from each piece on that has
     ``MIN_CHARS`` characters."""
     joined, starts, sizes, words = word_places(text)
@@ -74,7 +74,7 @@ def passages(text: str, ends: PieceEnds) -> tuple[list[int], list[int], list[byt
     last = np.searchsorted(at, at + MIN_CHARS, side="right")
     first = np.flatnonzero(last < len(marks))
     a, b = marks[first], marks[last[first]]
-    digests = [xxhash.xxh3_128_digest(joined[x:y].encode()) for x, y in zip(at[first].tolist(), (at[last[first]] - 1).tolist())]
+    digests = [xxhash.xxh3_64_intdigest(joined[x:y].encode()) for x, y in zip(at[first].tolist(), (at[last[first]] - 1).tolist())]
     return starts[a].tolist(), (starts[b - 1] + sizes[b - 1] - starts[a]).tolist(), digests
 
 
@@ -84,60 +84,59 @@ def line_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Normalising lower-cases a line and makes white space single blanks.  ``start`` and
     ``length`` count characters of the text as it is.  Shorter lines are headings, list
     marks and the like, which repeat without being copies.  ``text_key`` tells apart the
-    texts of rows that share a ``doc_id``.  ``digest`` and ``check`` are 96 bits of one hash.
+    texts of rows that share a ``doc_id``, and ``again`` marks lines that their text already had.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = PieceEnds()
         for whole_batch in batches:
             for a, b in in_chunks(whole_batch["text"].tolist()):
-                batch, starts, lengths, digests, passage_counts, line_counts = whole_batch.iloc[a:b], [], [], [], [], []
+                batch, starts, lengths, digests, counts, again = whole_batch.iloc[a:b], [], [], [], [], []
                 for text in batch["text"].tolist():
                     found = passages(text or "", ends)
                     for every, own in zip((starts, lengths, digests), found):
                         every += own
-                    passage_counts.append(len(found[0]))
-                    start = n = 0
+                    again += [False] * len(found[0])
+                    start, seen = 0, set()
                     for line in (text or "").split("\n"):
                         words = line.lower().split() if len(line) >= 2 * min_words - 1 else ()
                         if len(words) >= min_words:
+                            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode())
                             starts.append(start)
                             lengths.append(len(line))
-                            digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
-                            n += 1
+                            digests.append(digest)
+                            again.append(digest in seen)
+                            seen.add(digest)
                         start += len(line) + 1
-                    line_counts.append(n)
-                counts = np.array([passage_counts, line_counts]).T
-                hashes = np.frombuffer(b"".join(digests), [("digest", "<i8"), ("check", "<i4"), ("rest", "<i4")])
-                rows = np.repeat(np.arange(len(batch)), counts.sum(axis=1))
+                    counts.append(len(starts))
+                rows = np.repeat(np.arange(len(batch)), np.diff(counts, prepend=0))
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].astype("Int64").array.take(rows),
                         "text_key": batch["text_key"].to_numpy()[rows],
                         "start": starts,
                         "length": lengths,
-                        "digest": hashes["digest"],
-                        "check": hashes["check"],
-                        "is_line": np.repeat(np.tile([False, True], len(batch)), counts.ravel()),
+                        "digest": np.array(digests, np.uint64).view(np.int64),
+                        "again": again,
                     }
                 )
 
     whole = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), F.col("text").cast("string"))
-    return whole.mapInPandas(split, "doc_id long, text_key int, start int, length int, digest long, check int, is_line boolean")
+    return whole.mapInPandas(split, "doc_id long, text_key int, start int, length int, digest long, again boolean")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per stretch to remove, with the document that keeps it (its beginning, if
-    several do).  Lines may repeat within a document; passages go only if an earlier one has them.
+    several do): all units that a document with a smaller ``doc_id`` has, and lines that the
+    same text had before.
 
-    Rows without a ``doc_id`` rank last.  Rows that repeat a ``doc_id`` and its text are
-    one document, so they never remove each other's lines.
+    Units of rows without a ``doc_id`` go if any other document has them, and never the other
+    way round.  Rows that share a ``doc_id`` never remove each other's lines.
     """
     units = stored(line_units(docs, min_words))  # texts are cut once, and read from here twice
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start", "text_key")
-    first = units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    earlier = F.col("first.doc_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("first.doc_id") < F.col("doc_id")))
-    gone = units.join(first, ["digest", "check"]).where(F.when(F.col("is_line"), ~place.eqNullSafe(F.col("first"))).otherwise(earlier))
+    first = units.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    earlier = F.col("kept_doc_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("kept_doc_id") < F.col("doc_id")))
+    gone = units.join(first, "digest").where(F.col("again") | earlier).drop("digest", "again")
     # Stretches that overlap become one.
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("length"))
     reached = F.max(F.col("start") + F.col("length")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
@@ -146,13 +145,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         gone.withColumn("_opens", opens)
         .withColumn("_stretch", F.sum("_opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "text_key", "_stretch")
-        .agg(F.min("start").alias("_start"), F.max(F.col("start") + F.col("length")).alias("_end"), F.min_by("first", "start").alias("first"))
+        .agg(F.min("start").alias("_start"), F.max(F.col("start") + F.col("length")).alias("_end"), F.min_by("kept_doc_id", "start").alias("kept_doc_id"))
         .select(
             "doc_id",
-            F.col("first.doc_id").alias("kept_doc_id"),
+            "kept_doc_id",
             F.col("_start").cast("long").alias("start"),
             (F.col("_end") - F.col("_start")).cast("long").alias("length"),
-            F.col("first.start").cast("long").alias("kept_start"),
             "text_key",
         )
     )
