@@ -6,7 +6,7 @@ or exchanging one or two for one, between sequences that aren't full, always so
 sum of squared fills grows.  That drains the emptiest sequences until they disappear.
 
 Pieces are packed in blocks of a fixed size where they are read, so memory doesn't grow with
-the corpus; a block of ten thousand pieces wastes at most about one sequence more than
+the corpus; a block of four thousand pieces wastes at most about one sequence more than
 packing everything at once.
 """
 
@@ -29,7 +29,7 @@ from sparklocale.llm.text import in_chunks
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
-BLOCK = 10_000
+BLOCK = 4_000
 
 
 class PieceIds:
