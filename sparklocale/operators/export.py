@@ -101,9 +101,8 @@ def label_column(rtype: ResourceType) -> Column:
     return F.col(lf.name).cast("string")
 
 
-def field_rows(docs: DataFrame, rtype: ResourceType, keep: list[str] | None = None) -> DataFrame:
-    """One row per document and field with content: ``field, value, content_type``."""
-    keep = keep or list(KEY_COLUMNS)
+def field_entries(rtype: ResourceType) -> Column:
+    """All translatable fields of a document: an array of ``field, value, content_type``."""
     entries = [
         F.struct(
             F.lit(f.name).alias("field"),
@@ -112,7 +111,13 @@ def field_rows(docs: DataFrame, rtype: ResourceType, keep: list[str] | None = No
         )
         for f in rtype.translatable_fields
     ]
-    rows = docs.select(*keep, label_column(rtype).alias("label"), F.inline(F.array(*entries)))
+    return F.array(*entries)
+
+
+def field_rows(docs: DataFrame, rtype: ResourceType, keep: list[str] | None = None) -> DataFrame:
+    """One row per document and field with content: ``field, value, content_type``."""
+    keep = keep or list(KEY_COLUMNS)
+    rows = docs.select(*keep, label_column(rtype).alias("label"), F.inline(field_entries(rtype)))
     return rows.where(F.col("value").isNotNull())
 
 

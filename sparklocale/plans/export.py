@@ -392,8 +392,9 @@ def _humanize(name: Column) -> Column:
 # ---------------------------------------------------------------- requests
 
 
-def lookup_requested_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each logged single-resource request with the document's field count and label."""
+def _requested(spark: SparkSession, data_dir: str, answer) -> DataFrame:
+    """Logged single-resource requests (``q_type, q_id, q_locale``) beside the document they
+    name, if there is one, with the columns that ``answer(docs, rtype)`` makes of it."""
     from ..sources.requests import read_requests
 
     layout, spec = setup(spark, data_dir)
@@ -409,28 +410,31 @@ def lookup_requested_resources(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("q_id").alias("resource_id"), F.col("q_locale").alias("locale")
         )
         docs = ex.documents_with_atoms(spark, layout, rtype, only=wanted)
-        frames.append(
-            docs.select(
-                "resource_type",
-                "resource_id",
-                "locale",
-                _field_counts(docs, rtype).cast("int").alias("n_fields"),
-                ex.label_column(rtype).alias("label"),
-            )
-        )
-    found = ex.union_all(frames)
+        frames.append(docs.select("resource_type", "resource_id", "locale", *answer(docs, rtype), ex.label_column(rtype).alias("label")))
     cond = (
         (F.col("q_type") == F.col("resource_type"))
         & (F.col("q_id") == F.col("resource_id"))
         & (F.col("q_locale") == F.col("locale"))
     )
-    joined = reqs.join(found, cond, "left")
-    return joined.select(
-        "request_id",
-        F.col("resource_type").isNotNull().alias("found"),
-        "n_fields",
-        "label",
-    )
+    return reqs.join(ex.union_all(frames), cond, "left").withColumn("found", F.col("resource_type").isNotNull())
+
+
+def lookup_requested_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each logged single-resource request with the document's field count and label."""
+    counted = _requested(spark, data_dir, lambda docs, rtype: [_field_counts(docs, rtype).cast("int").alias("n_fields")])
+    return counted.select("request_id", "found", "n_fields", "label")
+
+
+def export_page_requests_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each logged single-resource request with the document's whole content.
+
+    One row per request and field with content; a document without any, or a request that
+    names none, has one row without a field.
+    """
+    with_fields = _requested(spark, data_dir, lambda docs, rtype: [F.filter(ex.field_entries(rtype), lambda f: f["value"].isNotNull()).alias("fields")])
+    return with_fields.select(
+        "request_id", F.col("q_type").alias("resource_type"), F.col("q_id").alias("resource_id"), "found", "label", F.inline_outer("fields")
+    ).select("request_id", "resource_type", "resource_id", "found", "label", "field", "value", "content_type")
 
 
 # ---------------------------------------------------------------- full export and paging
