@@ -245,11 +245,11 @@ def overlay(tree, entries: dict[str, str]) -> tuple[object, list[str]]:
 MOST_GAPS = 1_000_000
 
 
-def sparse_tree(entries: dict[str, str]) -> tuple[object, list[str]]:
+def sparse_tree(entries: dict[str, str], gaps: int = MOST_GAPS) -> tuple[object, list[str]]:
     """A tree holding only the given pointers, and the pointers that it can't hold.
 
     A level whose segments are all numbers becomes an array, with nulls in its gaps.
-    Indices that would need more than ``MOST_GAPS`` nulls are skipped and their pointers
+    Indices that would need more than ``gaps`` nulls are skipped and their pointers
     returned, so no sender decides how much memory a tree takes.
     """
     pointers = {p: parts for p in sorted(entries) if (parts := split_pointer(p))}
@@ -268,7 +268,7 @@ def sparse_tree(entries: dict[str, str]) -> tuple[object, list[str]]:
                 holder[key] = None
         holder[key] = entries[pointer]
     # Inner levels were met after the ones around them, so arrays are made inside out.
-    gaps, cut = MOST_GAPS, False
+    cut = False
     for holder, key in reversed(levels):
         level = holder[key]
         if all(map(_INDEX.fullmatch, level)):
@@ -307,6 +307,21 @@ OVERLAY = T.StructType(
 )
 
 
+def overlay_text(text: str | None, entries: dict[str, str]) -> tuple[str | None, list[str]]:
+    """JSON text with strings written at their pointers, and the pointers skipped.
+
+    The text is ``None`` when the source isn't JSON, or null with nothing to build from.
+    """
+    if text is None:
+        tree, skipped = sparse_tree(entries)
+        return (dumps(tree) if len(skipped) < len(entries) else None), skipped
+    ok, tree = parse(text)
+    if not ok:
+        return None, sorted(entries)
+    new, skipped = overlay(deflate(tree)[0], entries)
+    return dumps(new), skipped
+
+
 @F.pandas_udf(OVERLAY)
 def overlay_json(texts: pd.Series, maps: pd.Series) -> pd.DataFrame:
     """(source JSON text, pointer map) -> overlaid JSON text and skipped pointers.
@@ -314,24 +329,8 @@ def overlay_json(texts: pd.Series, maps: pd.Series) -> pd.DataFrame:
     References in the source are collapsed first, as an import writes ids, not
     embedded documents.  A null source builds a sparse tree from the pointers.
     """
-    out_json, out_skipped = [], []
-    for text, entries in zip(texts, maps):
-        entries = dict(entries) if entries is not None else {}
-        if text is None:
-            tree, skipped = sparse_tree(entries)
-            out_json.append(dumps(tree) if len(skipped) < len(entries) else None)
-            out_skipped.append(skipped)
-            continue
-        ok, tree = parse(text)
-        if not ok:
-            out_json.append(None)
-            out_skipped.append(sorted(entries))
-            continue
-        tree, _ = deflate(tree)
-        new, skipped = overlay(tree, entries)
-        out_json.append(dumps(new))
-        out_skipped.append(skipped)
-    return pd.DataFrame({"json": out_json, "skipped": out_skipped})
+    done = [overlay_text(text, dict(entries) if entries is not None else {}) for text, entries in zip(texts, maps)]
+    return pd.DataFrame({"json": [text for text, _ in done], "skipped": [skipped for _, skipped in done]})
 
 
 # ---------------------------------------------------------------- deflate

@@ -1,7 +1,7 @@
 """Export: documents to resources with per-field content, labels and content tags.
 
 A resource is one document in one locale.  Its content is one value per field with
-atoms: a top-level scalar's text, or a container's pointer map as a JSON object.  Both
+atoms: a top-level scalar's or a user function's text, or a container's pointer map as JSON.  Both
 are computed from the row's own atom arrays, so packing needs no grouping and the
 whole export runs as a scan plus the latest-row deduplication.
 """
@@ -87,7 +87,7 @@ def field_value(rtype: ResourceType, name: str) -> Column:
     the container's pointer map as a JSON object with pointers in sorted order."""
     fld = rtype.field(name)
     atoms = F.coalesce(F.col(atom_column(name)), empty_atoms())
-    if fld.is_scalar_field:
+    if fld.is_scalar_field or fld.extracts_text:
         value = F.get(atoms, 0)["value"]
     else:
         value = F.to_json(F.map_from_entries(F.array_sort(atoms)))
@@ -114,6 +114,12 @@ def field_entries(rtype: ResourceType) -> Column:
     return F.array(*entries)
 
 
+def item_data(rtype: ResourceType) -> Column:
+    """A document's content as the data of an import item: ``map<string,variant>``."""
+    present = F.filter(field_entries(rtype), lambda e: e["value"].isNotNull())
+    return F.map_from_entries(F.transform(present, lambda e: F.struct(e["field"], e["value"].cast("variant"))))
+
+
 def field_rows(docs: DataFrame, rtype: ResourceType, keep: list[str] | None = None) -> DataFrame:
     """One row per document and field with content: ``field, value, content_type``."""
     keep = keep or list(KEY_COLUMNS)

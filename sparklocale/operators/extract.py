@@ -10,19 +10,24 @@ Position rules:
 
 * a top-level scalar is kept when not null, ``''`` included, numbers as text;
 * a nested scalar leaf is kept when neither null nor ``''``;
-* a tree gives every string under a key that matches its key patterns, ``''`` included.
+* a tree gives every string under a key that matches its key patterns, ``''`` included;
+* a JSON field without key patterns is one atom, unless it is JSON null or empty text;
+* a field with a user function is the text that the function returns, unless empty.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json_text import parse_json, whole_text
 from ..functions.trees import ATOMS, escape_segment, js_number_text, tree_atoms
 from ..sources.documents import Layout
 from ..spec import Field, Leaf, ResourceType, SpecError, Step
-
+from .nested import child_type, inner_tree_atoms
 
 
 _EMPTY: dict[int, Column] = {}
@@ -57,26 +62,14 @@ def scalar_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _child_type(dtype: T.DataType, step: Step) -> T.DataType:
-    if step.kind == "key":
-        if not isinstance(dtype, T.StructType) or step.name not in dtype.names:
-            raise SpecError(f"leaf step {step.name!r} has no struct field")
-        return dtype[step.name].dataType
-    if not isinstance(dtype, T.ArrayType):
-        raise SpecError("array step over a non-array column")
-    return dtype.elementType
-
-
 def _leaf_atoms(base: Column, dtype: T.DataType, steps: tuple[Step, ...], prefix: Column, leaf: Leaf, tag: str) -> Column:
     """``array<struct<pointer, value>>`` of one leaf below ``base`` (never null)."""
     if not steps:
-        if leaf.kind == "json":
-            raise SpecError("JSON leaves inside typed containers are not supported")
         text = scalar_text(base, dtype)
         keep = base.isNotNull() & (text != F.lit(""))
         return F.when(keep, F.array(_atom(prefix, text))).otherwise(empty_atoms())
     step, rest = steps[0], steps[1:]
-    child = _child_type(dtype, step)
+    child = child_type(dtype, step)
     if step.kind == "key":
         sub = F.concat(prefix, F.lit("/" + escape_segment(step.name)))
         return F.when(base.isNull(), empty_atoms()).otherwise(_leaf_atoms(base.getField(step.name), child, rest, sub, leaf, tag))
@@ -92,6 +85,10 @@ def _leaf_atoms(base: Column, dtype: T.DataType, steps: tuple[Step, ...], prefix
     return F.coalesce(F.flatten(F.transform(base, per_element)), empty_atoms())
 
 
+def _single_atom(text: Column) -> Column:
+    return F.when(text != F.lit(""), F.array(_atom(F.lit(""), text))).otherwise(empty_atoms())
+
+
 def field_atoms(df: DataFrame, fld: Field, layout: Layout, schema: T.StructType | None = None) -> Column:
     """Atoms of one field of each row.  For a tree field the array is null when the
     value is not valid JSON, so callers can tell unreadable trees from empty ones."""
@@ -99,6 +96,15 @@ def field_atoms(df: DataFrame, fld: Field, layout: Layout, schema: T.StructType
     if fld.name not in schema.names:
         raise SpecError(f"{fld.resource_type}.{fld.name} is declared but has no column")
     dtype = schema[fld.name].dataType
+    if fld.extracts_text:
+        return _single_atom(F.when(F.col(fld.name).isNotNull(), fld.hook.extract(F.col(fld.name))).cast("string"))
+    if fld.ships_whole and isinstance(dtype, T.StringType):
+        is_null = F.schema_of_variant(parse_json(F.col(fld.name))).eqNullSafe(F.lit("VOID"))
+        return _single_atom(F.when(~is_null, whole_text(F.col(fld.name))))
+    trees = [lf for lf in fld.localized_leaves if lf.kind == "json" and lf.steps]
+    if trees:
+        plain = replace(fld, leaves=tuple(lf for lf in fld.leaves if lf not in trees))
+        return F.concat(field_atoms(df, plain, layout, schema), inner_tree_atoms(F.col(fld.name), trees, layout.tag_column))
     leaves = fld.localized_leaves
     if leaves and all(lf.steps and lf.steps[0].kind in ("each", "tagged") for lf in leaves):
         return _array_field_atoms(F.col(fld.name), dtype, leaves, layout.tag_column)
@@ -122,7 +128,7 @@ def _array_field_atoms(col: Column, dtype: T.DataType, leaves: tuple[Leaf, ...],
     """Atoms of an array or blocks field: one pass over the elements, each element
     giving the atoms of every leaf declared for it (all leaves for ``/*``, leaves whose
     tag equals the element's tag for ``/*[tag]``), with the element's own index."""
-    child = _child_type(dtype, leaves[0].steps[0])
+    child = child_type(dtype, leaves[0].steps[0])
     if any(lf.steps[0].kind == "tagged" for lf in leaves) and (not isinstance(child, T.StructType) or tag not in child.names):
         raise SpecError(f"blocks have no {tag!r} column")
 

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions.json_text import parse_json
-from ..functions.trees import overlay_json
+from ..functions.json_text import parse_json, whole_value
+from ..functions.trees import MOST_GAPS, overlay_json
 from ..sources.documents import Layout, documents, latest_rows
 from ..spec import DEFAULT_LOCALE, Field, ResourceType, Spec, SpecError
+from .export import item_data
+from .extract import with_field_atoms
+from .nested import overlay_nested
 
 ITEM_KEYS = ["batch_id", "item_index"]
 STRING_MAP = T.MapType(T.StringType(), T.StringType())
@@ -216,13 +219,13 @@ def pointer_entries(sent: Column) -> Column:
 # ---------------------------------------------------------------- routing
 
 
-def _leaf_regex(fld: Field, leaf) -> str:
+def _leaf_regex(leaf, index: str = "[0-9]+", end: str = r"\z") -> str:
     rx = ""
     for step in leaf.steps:
-        rx += "/" + re.escape(step.name) if step.kind == "key" else "/[0-9]+"
+        rx += "/" + (re.escape(step.name) if step.kind == "key" else index)
     if leaf.kind == "json":
-        return r"(?s)\A" + rx + r"(/.*)?\z" if rx else r"(?s)\A.*\z"
-    return r"\A" + rx + r"\z"
+        return rf"(?s)\A{rx}(/.*)?{end}" if rx else rf"(?s)\A.*{end}"
+    return rf"\A{rx}{end}"
 
 
 def route(fld: Field, pointer: Column) -> Column:
@@ -232,11 +235,18 @@ def route(fld: Field, pointer: Column) -> Column:
     leaves = sorted(fld.localized_leaves, key=lambda lf: -lf.depth)
     expr = None
     for leaf in leaves:
-        cond = pointer.rlike(_leaf_regex(fld, leaf))
+        cond = pointer.rlike(_leaf_regex(leaf))
         expr = F.when(cond, F.lit(leaf.path)) if expr is None else expr.when(cond, F.lit(leaf.path))
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def leaf_shapes(fld: Field) -> list[tuple[str, int | None]]:
+    """The patterns by which leaves claim pointers in Python, as in ``route`` but without leading
+    zeros in indices, and the depth of trees."""
+    leaves = sorted(fld.localized_leaves, key=lambda lf: -lf.depth)
+    return [(_leaf_regex(lf, "(?:0|[1-9][0-9]*)", r"\Z"), lf.depth if lf.kind == "json" else None) for lf in leaves]
+
+
 def routed_entries(fld: Field, entries: Column) -> Column:
     return F.map_filter(entries, lambda k, v: route(fld, k).isNotNull())
 
@@ -253,8 +263,11 @@ def overlay_typed(fld: Field, source: Column, dtype: T.DataType, entries: Column
 
     Groups write ``/key``; arrays and blocks write ``/i/key`` into element ``i``, keeping
     the element's other keys, and a pointer past the end creates the element with only
-    that leaf.  Unsent leaves keep the source text.
+    that leaf, unless that leaves a gap of over ``MOST_GAPS`` elements.  Unsent leaves keep
+    the source text.
     """
+    if fld.is_nested:
+        return overlay_nested(fld, source, dtype, entries, leaf_shapes(fld))
     names = {lf.steps[-1].name for lf in fld.localized_leaves if lf.steps and lf.steps[-1].kind == "key"}
     if fld.field_kind == "group":
         if not isinstance(dtype, T.StructType):
@@ -272,7 +285,8 @@ def overlay_typed(fld: Field, source: Column, dtype: T.DataType, entries: Column
         raise SpecError(f"{fld.name} is an array field but not an array of structs")
     elem = dtype.elementType
     indices = F.transform(F.map_keys(entries), lambda k: F.regexp_extract(k, r"^/([0-9]+)/", 1).try_cast("int"))
-    top = F.greatest(F.coalesce(F.size(source), F.lit(0)) - 1, F.coalesce(F.array_max(indices), F.lit(-1)))
+    size = F.greatest(F.coalesce(F.size(source), F.lit(0)), F.lit(0))
+    top = F.greatest(size - 1, F.coalesce(F.array_max(F.filter(indices, lambda i: i <= size + MOST_GAPS)), F.lit(-1)))
 
     def element(i: Column) -> Column:
         old = F.get(source, i)
@@ -326,7 +340,13 @@ def rebuild(joined: DataFrame, rtype: ResourceType, seed_containers: str = "alwa
         source = F.col(f"s_{f}")
         target = F.col(f"t_{f}")
         dtype = schema[f"s_{f}"].dataType
-        if fld.is_scalar_field:
+        if fld.hook is not None:
+            text = variant_text(sent)
+            new_sent = F.when(text.isNotNull(), fld.hook.apply(source, text))
+            can_seed = F.lit(fld.seed_required) & source.isNotNull() & target.isNull()
+            skipped = F.lit(None).cast("array<string>")
+            cloned = None
+        elif fld.is_scalar_field:
             new_sent = _cast_text(variant_text(sent), dtype)
             can_seed = (
                 F.lit(fld.seed_required) & source.isNotNull() & (target.isNull() | (target.cast("string") == F.lit("")))
@@ -342,10 +362,16 @@ def rebuild(joined: DataFrame, rtype: ResourceType, seed_containers: str = "alwa
                 over = overlay_json(source, F.coalesce(entries, F.create_map().cast(STRING_MAP)))
                 cloned = over["json"]
                 new_over = over["json"]
+                if fld.ships_whole:
+                    whole = F.try_element_at(entries, F.lit(""))
+                    new_over = F.when(whole.isNotNull(), whole_value(whole)).otherwise(new_over)
                 skipped = F.when(usable, over["skipped"])
             else:
                 new_over = overlay_typed(fld, source, dtype, routed_entries(fld, F.coalesce(entries, F.create_map().cast(STRING_MAP))))
-                cloned = source
+                if fld.is_nested:  # computed once, for both of its uses
+                    out = out.withColumn(f"o_{f}", new_over)
+                    new_over = F.col(f"o_{f}")
+                cloned = new_over if fld.is_nested else source
                 skipped = F.lit(None).cast("array<string>")
             new_sent = F.when(usable, new_over).otherwise(cloned)
             if seed_containers == "if_null":
@@ -353,14 +379,31 @@ def rebuild(joined: DataFrame, rtype: ResourceType, seed_containers: str = "alwa
             else:
                 can_seed = F.lit(fld.seed_required) & source.isNotNull()
         seeded_value = cloned if cloned is not None else source
-        action = F.when(sent_present, F.lit("translated") if fld.is_scalar_field else F.when(pointer_entries(sent).isNotNull(), F.lit("translated")).otherwise(F.lit("cloned"))).when(
+        action = F.when(sent_present, F.lit("translated") if fld.is_scalar_field or fld.hook else F.when(pointer_entries(sent).isNotNull(), F.lit("translated")).otherwise(F.lit("cloned"))).when(
             can_seed, F.lit("seeded")
         )
         value = F.when(sent_present, new_sent).when(can_seed, seeded_value)
         out = out.withColumn(f"a_{f}", action).withColumn(f"n_{f}", value)
         if fld.is_tree:
             out = out.withColumn(f"k_{f}", F.when(sent_present, skipped))
-    return out
+    return out.drop(*(f"o_{fld.name}" for fld in rtype.translatable_fields if fld.is_nested))
+
+
+def refreshed(docs: DataFrame, rtype: ResourceType, layout: Layout, source: str, target: str) -> DataFrame:
+    """Current source documents with the translations that their target rows hold.
+
+    Every document in ``source`` is imported into ``target``, sent what the export gives for its
+    row there: new structure with the texts translated so far.  Columns are those of ``rebuild``;
+    ``data`` is empty for documents without a target row.  ``docs`` holds one row per
+    ``resource_id`` and ``locale``, with ``updated_at`` and the type's fields.
+    """
+    names = [f.name for f in rtype.translatable_fields]
+    held = with_field_atoms(docs.where(F.col("locale") == F.lit(target)), rtype, layout)
+    sent = held.select(F.col("resource_id").alias("doc_id"), item_data(rtype).alias("data"))
+    rows = docs.where(F.col("locale") == F.lit(source))
+    items = rows.select(F.col("resource_id").alias("doc_id"), F.lit(source).alias("source_locale"), F.lit(target).alias("target_locale"))
+    items = items.join(sent, "doc_id", "left").withColumn("data", F.coalesce("data", F.create_map().cast("map<string,variant>")))
+    return rebuild(attach(items, rows, names), rtype)
 
 
 def updates_of_type(
@@ -384,7 +427,7 @@ def field_updates(rtype: ResourceType, updated: DataFrame) -> DataFrame:
         if fld.is_scalar_field:
             new_text, prev_text = new.cast("string"), prev.cast("string")
             same = new_text.eqNullSafe(prev_text)
-        elif fld.is_tree:
+        elif fld.is_tree and isinstance(updated.schema[f"n_{f}"].dataType, T.StringType):
             new_text, prev_text = new, prev
             same = F.to_json(parse_json(new)).eqNullSafe(F.to_json(parse_json(prev)))
         else:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.json_text import parse_json
+from ..functions.json_text import whole_text
 from ..functions.trees import tree_atoms
 from ..operators import export as ex
 from ..operators.extract import atom_column, atoms_rows, empty_atoms, with_field_atoms
@@ -117,13 +117,7 @@ def pattern_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_json(c: Column) -> Column:
     """A JSON leaf without key patterns as one atom: a JSON string is shipped as its text,
     any other JSON value as its JSON, and unparseable text unchanged."""
-    v = parse_json(c)
-    text = (
-        F.when(v.isNull(), c)
-        .when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
-    return F.when(c.isNotNull(), F.array(F.struct(F.lit("").alias("pointer"), text.alias("value"))))
+    return F.when(c.isNotNull(), F.array(F.struct(F.lit("").alias("pointer"), whole_text(c).alias("value"))))
 
 
 def whole_json_atoms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions.json_text import parse_json
+from ..functions.json_text import whole_value
 from ..functions.trees import ATOMS, deflate_json, overlay_json, tree_atoms
 from ..operators import imports as im
 from ..operators.export import exposed_with_tables, union_all
 from ..operators.extract import atom_column, atoms_rows, empty_atoms, with_field_atoms
 from ..operators.hooks import apply_custom as apply_hook
+from ..operators.nested import leaf_places
 from ..session import materialize
 from ..sources.documents import Layout, documents, latest_rows, read_spec, read_table
 from ..spec import ResourceType, Spec
@@ -217,9 +218,7 @@ def overlay_whole_json(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = im.pointer_entries(F.try_element_at("data", F.lit(fld.name)))
     rows = items.withColumn("_e", entries).where((F.size(F.map_keys("_e")) == 1) & F.map_contains_key("_e", F.lit("")))
     text = F.try_element_at("_e", F.lit(""))
-    parsed = parse_json(text)
-    new = F.when(parsed.isNotNull(), F.to_json(parsed)).otherwise(F.to_json(F.array(text)).substr(F.lit(2), F.length(F.to_json(F.array(text))) - 2))
-    return rows.select(*im.ITEM_KEYS, new.alias("new_specs"))
+    return rows.select(*im.ITEM_KEYS, whole_value(text).alias("new_specs"))
 
 
 def build_from_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,7 +364,8 @@ def rule_violations(t: ResourceType, upd: DataFrame, dropped: DataFrame) -> Data
                 per = _element_rules(leaf.steps[0], leaf.steps[1], rules)
                 found = F.flatten(F.filter(F.transform(n, per), lambda y: y.isNotNull()))
             else:
-                continue
+                places = leaf_places(n, upd.schema[f"n_{fld.name}"].dataType, leaf.steps, Layout.tag_column)
+                found = F.flatten(F.transform(places, lambda at: rules(at["value"], at["pointer"])))
             entries.append(_tag_field(found, fld.name))
     if not entries:
         return None

@@ -16,9 +16,10 @@ Leaf paths address positions inside a field's value:
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field as dc_field
+from collections.abc import Callable
+from dataclasses import dataclass, field as dc_field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Field kinds with inner structure; everything else is a scalar.
 CONTAINER_KINDS = ("group", "array", "blocks", "richText", "json")
@@ -91,6 +92,23 @@ class Leaf:
         return len(self.steps)
 
 
+@dataclass(frozen=True)
+class FieldHook:
+    """User functions that translate a top-level field their own way.
+
+    ``extract`` turns a value into the text sent out, ``apply`` turns the source value and the
+    translated text into the value written.  A text that is extracted can't be written back by
+    the declared leaves, so ``extract`` needs ``apply``; ``apply`` may stand alone.
+    """
+
+    apply: Callable[[Column, Column], Column] | None = None
+    extract: Callable[[Column], Column] | None = None
+
+    def __post_init__(self):
+        if self.apply is None:
+            raise SpecError("a field's extract function needs an apply function" if self.extract else "a field hook needs a function")
+
+
 @dataclass(frozen=True)
 class Field:
     resource_type: str
@@ -104,6 +122,24 @@ class Field:
     behavior: str | None
     as_label: bool
     label: str | None
+    hook: FieldHook | None = None
+
+    @property
+    def extracts_text(self) -> bool:
+        """Whether the field is sent as one text by its user function."""
+        return self.hook is not None and self.hook.extract is not None
+
+    @property
+    def ships_whole(self) -> bool:
+        """Whether a JSON field without key patterns is sent as one atom."""
+        top = self.top_leaf
+        return self.field_kind == "json" and top is not None and top.kind == "json" and not top.keys
+
+    @property
+    def is_nested(self) -> bool:
+        """Whether a typed container has trees, or leaves below more than one key."""
+        depth = 1 if self.field_kind == "group" else 2
+        return self.is_container and not self.is_tree and any(lf.kind == "json" or lf.depth != depth for lf in self.localized_leaves)
 
     @property
     def is_container(self) -> bool:
@@ -268,6 +304,21 @@ class Spec:
             types[rtype] = ResourceType(rtype, exposed_of[rtype], first_seen[rtype], tuple(built))
         return cls(types)
 
+    def with_hooks(self, hooks: dict[tuple[str, str], FieldHook]) -> "Spec":
+        """These declarations with user functions for fields, by type and field name.
+
+        Export and import both read them from the field.
+        """
+        for rtype, name in hooks:
+            if rtype not in self.types or self.types[rtype].field(name) is None:
+                raise SpecError(f"{rtype} has no field {name!r}")
+        return Spec(
+            {
+                t.name: replace(t, fields=tuple(replace(f, hook=hooks.get((t.name, f.name), f.hook)) for f in t.fields))
+                for t in self.types.values()
+            }
+        )
+
     def exposed(self, requested: list[str] | None = None) -> list[ResourceType]:
         """Types allow-listed for sync with at least one localized leaf, in export order.
 
