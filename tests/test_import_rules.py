@@ -9,6 +9,7 @@ import json
 
 import pytest
 
+from sparklocale.operators import imports as im
 from sparklocale.plans import imports
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -109,3 +110,13 @@ def test_seeding_collisions_and_last_write(spark, data):
 def test_diffs_hold_previous_target_values(spark, data):
     diffs = {(r["batch_id"], r["item_index"], r["field"]): r["previous_value"] for r in imports.translation_diffs(spark, data).collect()}
     assert diffs == {(1, 0, "title"): "Premier"}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sent_pointer_maps_are_parsed_once(spark, data):
+    p = imports.prepared(spark, data)
+    layout = im.updates_of_type(spark, p.layout, p.spec, p.spec["posts"], p.valid).select("n_layout")
+    assert _plan(layout).count("from_json") == 1
