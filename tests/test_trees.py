@@ -2,6 +2,7 @@
 
 import json
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -151,3 +152,14 @@ def test_json_number_text_matches_javascript_printing(spark):
     df = spark.createDataFrame([(900.0,), (1.5,), (10000000.0,), (None,)], "v double")
     got = [r[0] for r in df.select(trees.js_number_text(F.col("v"))).collect()]
     assert got == ["900", "1.5", "10000000", None]
+
+
+def test_results_of_many_texts_leave_in_portions():
+    texts = pd.Series([json.dumps({"text": "x" * 3000, "n": i}) for i in range(2000)] + [None, "{"])
+    for udf, whole in ((trees.tree_atoms_udf(DEFAULT), lambda t: trees.walk_text(t, DEFAULT)), (trees.overlay_json, None)):
+        batches = [texts] if whole else [(texts, pd.Series([{}] * len(texts)))]
+        parts = list(udf.func(iter(batches)))
+        assert len(parts) > 4 and max(map(len, parts)) < 500
+        assert sum(map(len, parts)) == len(texts)
+        if whole:
+            assert [x for part in parts for x in part] == [whole(t) for t in texts]
