@@ -121,7 +121,7 @@ def start_import(
     def build(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         # Documents as earlier micro-batches left them: their written rows win.
         p = imports.prepared(spark, data_dir, items=batch, written_dir=out_dir)
-        out = imports.run_import(p)
+        out = imports.run_import(p, write_all=True)
         written = {"report": out.report.withColumnRenamed("batch_id", "import_batch")}
         written["diffs"] = out.diffs.withColumnRenamed("batch_id", "import_batch")
         for t in p.types:

@@ -120,3 +120,12 @@ def test_sent_pointer_maps_are_parsed_once(spark, data):
     p = imports.prepared(spark, data)
     layout = im.updates_of_type(spark, p.layout, p.spec, p.spec["posts"], p.valid).select("n_layout")
     assert _plan(layout).count("from_json") == 1
+
+
+def test_outputs_of_a_written_import_share_its_field_rows(spark, data):
+    p = imports.prepared(spark, data)
+    once, anew = imports.run_import(p, write_all=True), imports.run_import(p)
+    for output in ("writes", "diffs"):
+        assert "inline(" in _plan(getattr(anew, output))  # one row per field, made from the whole update
+        assert "inline(" not in _plan(getattr(once, output))
+        assert sorted(getattr(once, output).collect(), key=str) == sorted(getattr(anew, output).collect(), key=str) != []
