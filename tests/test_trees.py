@@ -163,3 +163,11 @@ def test_results_of_many_texts_leave_in_portions():
         assert sum(map(len, parts)) == len(texts)
         if whole:
             assert [x for part in parts for x in part] == [whole(t) for t in texts]
+
+
+def test_collapsed_trees_leave_in_portions():
+    texts = pd.Series([json.dumps({"text": "x" * 3000, "file": {"id": i, "filename": "f"}}) for i in range(2000)] + [None])
+    parts = list(trees.deflate_json.func(iter([texts])))
+    assert len(parts) > 4 and max(map(len, parts)) < 500
+    assert [json.loads(x)["file"] for part in parts for x in part["json"] if x] == list(range(2000))
+    assert sum(map(len, parts)) == 2001
